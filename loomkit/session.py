@@ -17,11 +17,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for small data: few shuffle partitions, UTC, no UI."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "16g") -> SparkSession:
+    """A local session tuned for small data: few shuffle partitions, UTC, no UI.
+
+    Streaming state lives in RocksDB (off the JVM heap, spilled to local
+    disk and checkpointed incrementally), as a large deployment would use.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("loomkit")
+        .config("spark.driver.memory", memory)
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
