@@ -5,8 +5,13 @@
 them inside each partition after a local sort, and adds each partition's
 offset: the running total of the row counts of the partitions before it.
 The offset table has one row per partition, a bound we choose, so it is safe
-to broadcast. Both uses of the range exchange read the same shuffle output
-(Spark reuses the identical exchange), so counts and numbering agree.
+to broadcast.
+
+Range bounds come from sampling, so two evaluations of the same range
+exchange may cut at different keys. The numbered rows are therefore
+checkpointed once to the session's reliable checkpoint folder, and both the
+per-partition counts and the final positions read that one copy; a lost
+executor cannot make them disagree.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.session import ensure_checkpoint_dir
+
 _PID = "_lk_pid"
 _IDX = "_lk_idx"
 _OFF = "_lk_off"
@@ -39,10 +46,17 @@ def with_position(
     reproducible; with ties, tied rows get distinct positions in some order.
     """
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order)
+    ensure_checkpoint_dir(df.sparkSession)
     pid = F.spark_partition_id()
+    numbered = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PID, pid)
+        .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .checkpoint(eager=True)
+    )
 
-    counts = ranged.groupBy(pid.alias(_PID)).agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID,
@@ -50,11 +64,6 @@ def with_position(
         F.sum("_n").over(Window.partitionBy(F.lit(0))).alias(_TOTAL),
     )
 
-    numbered = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn(_PID, pid)
-        .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-    )
     out = numbered.join(F.broadcast(offsets), _PID).withColumn(
         pos, (F.col(_OFF) + F.col(_IDX) + 1).cast("bigint")
     )
