@@ -11,7 +11,7 @@ import subprocess
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, repeat
 from typing import Any
 
 import pandas as pd
@@ -34,8 +34,34 @@ def flat_map(
 ) -> DataFrame:
     """Apply ``fn(*input values)`` yielding zero or more rows per input row.
 
-    ``fn`` runs in an Arrow-backed Python UDTF joined laterally to each row,
-    so the ``keep`` columns of the input row sit beside every output row.
+    Rows reach ``fn`` in Arrow batches through ``mapInPandas``; each output
+    row carries the ``keep`` columns of its input row. ``schema`` describes
+    the tuples ``fn`` yields.
+    """
+    keep = keep or []
+    out_names = [f.split()[0] for f in schema.split(",")]
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    full_schema = ", ".join([f"{c} {types[c]}" for c in keep] + [schema])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            kept = pdf[keep].itertuples(index=False, name=None) if keep else repeat(())
+            for base, args in zip(kept, pdf[inputs].itertuples(index=False, name=None)):
+                for produced in fn(*args):
+                    rows.append(tuple(base) + tuple(produced))
+            yield pd.DataFrame.from_records(rows, columns=keep + out_names)
+
+    return df.select(*dict.fromkeys(keep + inputs)).mapInPandas(run, schema=full_schema)
+
+
+def flat_map_udtf(
+    df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str, inputs: list[str], keep: list[str] | None = None
+) -> DataFrame:
+    """As ``flat_map``, as an Arrow-backed Python UDTF joined laterally in SQL.
+
+    The UDTF is registered in the session, so SQL users can call it too; it
+    is slower per row than ``flat_map``.
     """
 
     class _Rows:

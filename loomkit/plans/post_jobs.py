@@ -58,8 +58,8 @@ def post_tokens(post_id: int, body: str) -> Iterator[tuple]:
 
 
 def tokens_per_post(spark: SparkSession, folder: str) -> DataFrame:
-    """A user function yielding zero or more rows per post, run as a UDTF."""
-    posts = read_table(spark, folder, "posts", "post_id", "text")
+    """A user function yielding zero or more rows per post (tokens with positions)."""
+    posts = read_table(spark, folder, "posts", "post_id", "text", spread=True)
     return hooks.flat_map(
         posts, post_tokens, "position int, token string, is_tag boolean", inputs=["post_id", "text"], keep=["post_id"]
     )

@@ -23,8 +23,8 @@ from loomkit.sources.tables import read_table
 READING_COLUMNS = ("reading_id", "batch_no", "series", "v", "x", "taken_at")
 
 
-def readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return read_table(spark, folder, "readings", *columns)
+def readings(spark: SparkSession, folder: str, *columns: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, folder, "readings", *columns, spread=spread)
 
 
 def ordered_buckets(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
@@ -126,7 +126,7 @@ def _series_pair(series: pd.Series, v: pd.Series) -> pd.DataFrame:
 
 def udf_scalar_map(spark: SparkSession, folder: str) -> DataFrame:
     """User functions per row: a value (``v * 2``), a flag (even) and a pair."""
-    df = readings(spark, folder, "reading_id", "series", "v")
+    df = readings(spark, folder, "reading_id", "series", "v", spread=True)
     doubled = hooks.scalar_udf(_double_v, "bigint")
     even = hooks.scalar_udf(_is_even, "boolean")
     pair = hooks.scalar_udf(_series_pair, "struct<key:string,value:int>")
@@ -178,7 +178,7 @@ def map_partitions_indexed_hook(spark: SparkSession, folder: str) -> DataFrame:
 
 def udaf_custom(spark: SparkSession, folder: str) -> DataFrame:
     """Per series, a user aggregate: the largest absolute reading, from zero 0."""
-    df = readings(spark, folder, "series", "v").where(F.col("v").isNotNull())
+    df = readings(spark, folder, "series", "v", spread=True).where(F.col("v").isNotNull())
     return hooks.fold_by_key(
         df,
         "series",

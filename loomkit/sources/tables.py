@@ -15,7 +15,21 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """Scan ``name`` from ``folder``; project to ``columns`` when given."""
+def read_table(spark: SparkSession, folder: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
+    """Scan ``name`` from ``folder``; project to ``columns`` when given.
+
+    With ``spread``, a scan that yields fewer partitions than the session's
+    parallelism (a small file, or one large row group) is redistributed
+    round robin first, so heavy per-row work after it uses every core. Large
+    inputs already have enough partitions and are left alone.
+    """
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_out(df) if spread else df
+
+
+def spread_out(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: parallelism) if it has fewer."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
