@@ -57,12 +57,14 @@ def _windowed(
         events = jobs.tag_occurrences(posts, time_col)
     else:
         events = jobs.word_occurrences(posts, time_col)
-    counts = jobs.windowed_counts(events, time_col, key, length, slide, delay)
-    jobs.run_closed_windows(counts, key, out, checkpoint, handle, interval)
+    if slide and slide != length:
+        jobs.run_sliding_windows(events, time_col, key, length, slide, delay, out, checkpoint, handle, interval)
+    else:
+        counts = jobs.windowed_counts(events, time_col, key, length, None, delay)
+        jobs.run_closed_windows(counts, key, out, checkpoint, handle, interval)
     result = jobs.read_windows(spark, out)
     if result is None:
-        empty = {"tag": "string", "word": "string"}[key]
-        return spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {key} {empty}, cnt bigint")
+        return spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {key} string, cnt bigint")
     return result
 
 

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -188,6 +188,124 @@ def read_windows(spark: SparkSession, out: str) -> DataFrame | None:
     return result
 
 
+# ---------------------------------------------------------------- sliding windows via panes
+
+PANES = "panes"
+FRONTIER = "frontier"
+
+
+def _seconds(duration: str) -> int:
+    amount, unit = duration.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    return int(amount) * scale
+
+
+def _micros(col: str) -> Column:
+    return F.unix_micros(F.col(col))
+
+
+def windows_from_panes(panes: DataFrame, key: str, length: int, slide: int, after=None, upto=None) -> DataFrame:
+    """Sum pane counts into the sliding windows whose end lies in ``(after, upto]``.
+
+    ``panes`` has ``pane_start`` (timestamp), ``key`` and ``cnt``; a pane of
+    ``slide`` seconds lies in ``length / slide`` windows, one per start
+    ``pane_start - j * slide``. Bounds are epoch microseconds or None.
+    """
+    k = length // slide
+    start = _micros("pane_start") - F.col("_j") * F.lit(slide * 1_000_000)
+    rows = panes
+    if after is not None:
+        rows = rows.where(_micros("pane_start") + F.lit(slide * 1_000_000) > F.lit(after - (length - slide) * 1_000_000))
+    if upto is not None:
+        rows = rows.where(_micros("pane_start") < F.lit(upto))
+    expanded = rows.select(key, "cnt", "pane_start", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j")).select(
+        key, "cnt", start.alias("_ws")
+    )
+    end = F.col("_ws") + F.lit(length * 1_000_000)
+    if after is not None:
+        expanded = expanded.where(end > F.lit(after))
+    if upto is not None:
+        expanded = expanded.where(end <= F.lit(upto))
+    return expanded.groupBy("_ws", key).agg(F.sum("cnt").cast("bigint").alias("cnt")).select(
+        F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + F.lit(length * 1_000_000)).alias("window_end"),
+        key,
+        "cnt",
+    )
+
+
+def _frontier_before(spark: SparkSession, out: str, batch_id: int):
+    frontier = _read_batches(spark, os.path.join(out, FRONTIER))
+    if frontier is None:
+        return None
+    row = frontier.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).select("frontier").first()
+    return None if row is None else row[0]
+
+
+def run_sliding_windows(
+    events: DataFrame,
+    time_col: str,
+    key: str,
+    length: str,
+    slide: str,
+    delay: str,
+    out: str,
+    checkpoint: str,
+    handle: Callable[[DataFrame, str], None] = write_overwrite,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Sliding-window counts kept as per-pane counts in state.
+
+    A window of ``length`` sliding by ``slide`` is the union of ``length /
+    slide`` consecutive panes of ``slide`` seconds, so the state store holds
+    one count per (pane, key) instead of one per (window, key): a row enters
+    one pane rather than ``length / slide`` windows. Closed panes are written
+    per batch to ``out/panes``; the frontier (end of the latest closed pane)
+    is written to ``out/frontier``. Each batch then sums the panes into the
+    windows whose end passed the frontier in that batch, which are final, and
+    hands them to ``handle``. At the end of a bounded run the windows beyond
+    the frontier are computed from the closed panes and the panes still in
+    state, and written to ``out/open``.
+    """
+    spark = events.sparkSession
+    length_s, slide_s = _seconds(length), _seconds(slide)
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    panes = (
+        events.withWatermark(time_col, delay)
+        .groupBy(F.window(time_col, slide).alias("window"), key)
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.select(F.col("window.start").alias("pane_start"), key, "cnt")
+        closed.write.mode("overwrite").parquet(os.path.join(out, PANES, f"batch_id={batch_id}"))
+        before = _frontier_before(spark, out, batch_id)
+        latest = closed.agg(F.max(_micros("pane_start"))).first()[0]
+        now = before
+        if latest is not None:
+            latest += slide_s * 1_000_000
+            now = latest if before is None else max(before, latest)
+        spark.createDataFrame([(now,)], "frontier bigint").write.mode("overwrite").parquet(
+            os.path.join(out, FRONTIER, f"batch_id={batch_id}")
+        )
+        if now is not None and now != before:
+            all_panes = spark.read.parquet(os.path.join(out, PANES)).where(F.col("batch_id") <= batch_id)
+            final = windows_from_panes(all_panes, key, length_s, slide_s, after=before, upto=now)
+            handle(final, os.path.join(out, CLOSED, f"batch_id={batch_id}"))
+
+    writer = panes.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
+    query = run_stream(writer, interval)
+
+    last = _frontier_before(spark, out, 1 << 62)
+    pending = open_window_counts(spark, checkpoint, key).select(F.col("window_start").alias("pane_start"), key, "cnt")
+    closed_panes = _read_batches(spark, os.path.join(out, PANES))
+    if closed_panes is not None:
+        pending = pending.unionByName(closed_panes.select("pane_start", key, "cnt"))
+    handle(windows_from_panes(pending, key, length_s, slide_s, after=last), os.path.join(out, OPEN))
+    return query
+
+
 # ---------------------------------------------------------------- updates
 
 
