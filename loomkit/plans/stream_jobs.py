@@ -58,7 +58,7 @@ def _windowed(
     else:
         events = jobs.word_occurrences(posts, time_col)
     if slide and slide != length:
-        jobs.run_sliding_windows(events, time_col, key, length, slide, delay, out, checkpoint, handle, interval)
+        jobs.run_sliding_windows(events, time_col, [key], length, slide, delay, out, checkpoint, handle, interval=interval)
     else:
         counts = jobs.windowed_counts(events, time_col, key, length, None, delay)
         jobs.run_closed_windows(counts, key, out, checkpoint, handle, interval)
@@ -174,5 +174,7 @@ def approx_distinct_tags_per_window(
     out, checkpoint = _paths(spark, "stream-distinct-tags", out, checkpoint)
     tags = jobs.tag_occurrences(posts_stream(spark, folder, pattern, max_files), "received_at")
     jobs.approx_distinct_per_window(tags, "received_at", "tag", "60 seconds", "2 seconds", out, checkpoint, ARRIVAL_DELAY)
-    latest = jobs.latest_by_key(spark, out, ["window_start", "window_end"])
-    return latest.select("window_start", "window_end", F.col("est").alias("est_tags"))
+    result = jobs.read_windows(spark, out)
+    if result is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, est_tags bigint")
+    return result.select("window_start", "window_end", F.col("est").alias("est_tags"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -204,33 +205,66 @@ def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col))
 
 
-def windows_from_panes(panes: DataFrame, key: str, length: int, slide: int, after=None, upto=None) -> DataFrame:
-    """Sum pane counts into the sliding windows whose end lies in ``(after, upto]``.
+@dataclass(frozen=True)
+class PaneMeasure:
+    """How a pane value is built in state and merged into windows.
 
-    ``panes`` has ``pane_start`` (timestamp), ``key`` and ``cnt``; a pane of
-    ``slide`` seconds lies in ``length / slide`` windows, one per start
-    ``pane_start - j * slide``. Bounds are epoch microseconds or None.
+    ``pane`` is the streaming aggregate per (pane, keys); ``merge`` combines
+    pane values into a window value and ``finish`` turns that into the output
+    column ``name``. The pane value must be mergeable: counts add up,
+    HyperLogLog sketches union.
+    """
+
+    name: str
+    pane: Callable[[], Column]
+    merge: Callable[[Column], Column]
+    finish: Callable[[Column], Column]
+
+
+COUNT = PaneMeasure("cnt", lambda: F.count(F.lit(1)), F.sum, lambda c: c.cast("bigint"))
+
+
+def distinct_estimate(column: str, lg_k: int = 14, name: str = "est") -> PaneMeasure:
+    """Estimated distinct values of ``column`` from unioned HyperLogLog pane sketches."""
+    return PaneMeasure(
+        name,
+        lambda: F.hll_sketch_agg(column, lg_k),
+        lambda c: F.hll_union_agg(c, True),
+        lambda c: F.hll_sketch_estimate(c).cast("bigint"),
+    )
+
+
+def windows_from_panes(
+    panes: DataFrame, keys: list[str], length: int, slide: int, measure: PaneMeasure = COUNT, after=None, upto=None
+) -> DataFrame:
+    """Merge pane values into the sliding windows whose end lies in ``(after, upto]``.
+
+    ``panes`` has ``pane_start`` (timestamp), the ``keys`` and ``value``; a
+    pane of ``slide`` seconds lies in ``length / slide`` windows, one per
+    start ``pane_start - j * slide``. Bounds are epoch microseconds or None.
+    Only panes that can reach a window in the range are read.
     """
     k = length // slide
-    start = _micros("pane_start") - F.col("_j") * F.lit(slide * 1_000_000)
+    step, span = slide * 1_000_000, length * 1_000_000
     rows = panes
     if after is not None:
-        rows = rows.where(_micros("pane_start") + F.lit(slide * 1_000_000) > F.lit(after - (length - slide) * 1_000_000))
+        rows = rows.where(_micros("pane_start") + F.lit(step) > F.lit(after - span + step))
     if upto is not None:
         rows = rows.where(_micros("pane_start") < F.lit(upto))
-    expanded = rows.select(key, "cnt", "pane_start", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j")).select(
-        key, "cnt", start.alias("_ws")
+    starts = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j")
+    expanded = rows.select(*keys, "value", "pane_start", starts).select(
+        *keys, "value", (_micros("pane_start") - F.col("_j") * F.lit(step)).alias("_ws")
     )
-    end = F.col("_ws") + F.lit(length * 1_000_000)
+    end = F.col("_ws") + F.lit(span)
     if after is not None:
         expanded = expanded.where(end > F.lit(after))
     if upto is not None:
         expanded = expanded.where(end <= F.lit(upto))
-    return expanded.groupBy("_ws", key).agg(F.sum("cnt").cast("bigint").alias("cnt")).select(
+    return expanded.groupBy("_ws", *keys).agg(measure.merge(F.col("value")).alias("_m")).select(
         F.timestamp_micros("_ws").alias("window_start"),
-        F.timestamp_micros(F.col("_ws") + F.lit(length * 1_000_000)).alias("window_end"),
-        key,
-        "cnt",
+        F.timestamp_micros(end).alias("window_end"),
+        *keys,
+        measure.finish(F.col("_m")).alias(measure.name),
     )
 
 
@@ -242,30 +276,45 @@ def _frontier_before(spark: SparkSession, out: str, batch_id: int):
     return None if row is None else row[0]
 
 
+def _open_panes(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame | None:
+    """Panes still held in state: ``pane_start``, keys and the pane value."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        value_field = state.schema["value"].dataType.fieldNames()[0]
+    except Exception:
+        return None
+    return state.select(
+        F.col("key.window.start").alias("pane_start"),
+        *[F.col(f"key.{k}").alias(k) for k in keys],
+        F.col(f"value.{value_field}").alias("value"),
+    )
+
+
 def run_sliding_windows(
     events: DataFrame,
     time_col: str,
-    key: str,
+    keys: list[str],
     length: str,
     slide: str,
     delay: str,
     out: str,
     checkpoint: str,
     handle: Callable[[DataFrame, str], None] = write_overwrite,
+    measure: PaneMeasure = COUNT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Sliding-window counts kept as per-pane counts in state.
+    """Sliding-window aggregates kept as per-pane values in state.
 
     A window of ``length`` sliding by ``slide`` is the union of ``length /
     slide`` consecutive panes of ``slide`` seconds, so the state store holds
-    one count per (pane, key) instead of one per (window, key): a row enters
-    one pane rather than ``length / slide`` windows. Closed panes are written
-    per batch to ``out/panes``; the frontier (end of the latest closed pane)
-    is written to ``out/frontier``. Each batch then sums the panes into the
-    windows whose end passed the frontier in that batch, which are final, and
-    hands them to ``handle``. At the end of a bounded run the windows beyond
-    the frontier are computed from the closed panes and the panes still in
-    state, and written to ``out/open``.
+    one value per (pane, keys) instead of one per (window, keys): a row
+    enters one pane rather than ``length / slide`` windows. Closed panes are
+    written per batch to ``out/panes``; the frontier (end of the latest
+    closed pane) to ``out/frontier``. Each batch then merges the panes into
+    the windows whose end passed the frontier in that batch, which are
+    final, and hands them to ``handle``. At the end of a bounded run the
+    windows beyond the frontier are merged from the closed panes and the
+    panes still in state, and written to ``out/open``.
     """
     spark = events.sparkSession
     length_s, slide_s = _seconds(length), _seconds(slide)
@@ -273,12 +322,12 @@ def run_sliding_windows(
         raise ValueError("window length must be a multiple of the slide")
     panes = (
         events.withWatermark(time_col, delay)
-        .groupBy(F.window(time_col, slide).alias("window"), key)
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .groupBy(F.window(time_col, slide).alias("window"), *keys)
+        .agg(measure.pane().alias("value"))
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("window.start").alias("pane_start"), key, "cnt")
+        closed = batch.select(F.col("window.start").alias("pane_start"), *keys, "value")
         closed.write.mode("overwrite").parquet(os.path.join(out, PANES, f"batch_id={batch_id}"))
         before = _frontier_before(spark, out, batch_id)
         latest = closed.agg(F.max(_micros("pane_start"))).first()[0]
@@ -291,18 +340,19 @@ def run_sliding_windows(
         )
         if now is not None and now != before:
             all_panes = spark.read.parquet(os.path.join(out, PANES)).where(F.col("batch_id") <= batch_id)
-            final = windows_from_panes(all_panes, key, length_s, slide_s, after=before, upto=now)
+            final = windows_from_panes(all_panes, keys, length_s, slide_s, measure, after=before, upto=now)
             handle(final, os.path.join(out, CLOSED, f"batch_id={batch_id}"))
 
     writer = panes.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
     query = run_stream(writer, interval)
 
     last = _frontier_before(spark, out, 1 << 62)
-    pending = open_window_counts(spark, checkpoint, key).select(F.col("window_start").alias("pane_start"), key, "cnt")
-    closed_panes = _read_batches(spark, os.path.join(out, PANES))
-    if closed_panes is not None:
-        pending = pending.unionByName(closed_panes.select("pane_start", key, "cnt"))
-    handle(windows_from_panes(pending, key, length_s, slide_s, after=last), os.path.join(out, OPEN))
+    parts = [p for p in (_open_panes(spark, checkpoint, keys), _read_batches(spark, os.path.join(out, PANES))) if p is not None]
+    if parts:
+        pending = parts[0].select("pane_start", *keys, "value")
+        for p in parts[1:]:
+            pending = pending.unionByName(p.select("pane_start", *keys, "value"))
+        handle(windows_from_panes(pending, keys, length_s, slide_s, measure, after=last), os.path.join(out, OPEN))
     return query
 
 
@@ -430,18 +480,17 @@ def tag_batches_to_folders(
 
 
 def approx_distinct_per_window(
-    events: DataFrame, time_col: str, key: str, length: str, slide: str | None, out: str, checkpoint: str,
+    events: DataFrame, time_col: str, key: str, length: str, slide: str, out: str, checkpoint: str,
     delay: str = "0 seconds", lg_k: int = 14, interval: str | None = None,
 ) -> StreamingQuery:
-    """Estimated distinct keys per window from a HyperLogLog sketch in state.
+    """Estimated distinct keys per sliding window from unioned pane sketches.
 
-    The sketch keeps small windows in exact list mode, and its size is
-    bounded by ``2**lg_k`` registers however many keys a window holds.
+    Each 2-second pane keeps a HyperLogLog sketch in state (exact list mode
+    while small, at most ``2**lg_k`` registers), and each window's estimate
+    is the union of its panes' sketches. Results land in ``out/closed`` and
+    ``out/open`` as ``window_start, window_end, est``.
     """
-    w = F.window(time_col, length, slide) if slide else F.window(time_col, length)
-    agg = (
-        events.withWatermark(time_col, delay)
-        .groupBy(w.alias("window"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("est"))
+    return run_sliding_windows(
+        events, time_col, [], length, slide, delay, out, checkpoint,
+        measure=distinct_estimate(key, lg_k), interval=interval,
     )
-    return run_updates(flatten_window(agg, "est"), out, checkpoint, mode="update", interval=interval)
