@@ -91,3 +91,8 @@ def folder_word_count(spark: SparkSession, text_folder: str, out: str | None = N
     lines = files.read_text_lines(spark, text_folder)
     files.write_parquet(text.word_count(lines), out)
     return spark.read.parquet(out)
+
+
+def folder_header_skip_lines(spark: SparkSession, text_folder: str) -> DataFrame:
+    """Lines of every file in a folder except each file's first line."""
+    return files.drop_first_lines(files.read_text_lines(spark, text_folder, numbered=True))

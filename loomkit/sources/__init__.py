@@ -1 +1 @@
-"""Sources of loomkit."""
+"""Readers and writers: Parquet tables, files, CSV, SequenceFiles and JDBC."""

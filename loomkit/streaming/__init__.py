@@ -1 +1 @@
-"""Streaming of loomkit."""
+"""Structured Streaming: file-stream sources and stateful streaming jobs."""
