@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 
 def bucket_firsts(df: DataFrame, bucket: str, order: str, value: str) -> DataFrame:
-    """Per bucket, the order key and value of its first row (value may be NULL)."""
-    first = F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
-    return df.groupBy(bucket).agg(first.alias("_first")).select(
-        bucket, F.col("_first.o").alias(order), F.col("_first.v").alias(value)
+    """Per bucket, the order key and value of its first row (value may be NULL).
+
+    ``min`` and ``min_by`` keep fixed-width buffers, so this stays a hash
+    aggregate with map-side partials.
+    """
+    return df.groupBy(bucket).agg(
+        F.min(order).alias(order),
+        F.min_by(F.col(value), F.col(order)).alias(value),
     )
 
 
