@@ -145,3 +145,23 @@ def test_sum_by_key(spark):
     df = spark.createDataFrame([("a", 2**31 - 1), ("a", 2**31 - 1), ("b", None)], "k string, v int")
     rows = {r.k: (r.total, r.n) for r in keyed.sum_by_key(df, "k", "v").collect()}
     assert rows == {"a": (2 * (2**31 - 1), 2), "b": (None, 1)}
+
+
+def test_chunked_lists_match_single_step_with_a_hot_key(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = []
+    for o in rng.sample(range(-50000, 50000), 6000):
+        key = "hot" if rng.random() < 0.4 else f"k{rng.randint(0, 30)}"
+        value = None if rng.random() < 0.05 else rng.choice(["", "a", "b,c", "null", str(o)])
+        rows.append((key, o, value))
+    df = spark.createDataFrame(rows, "k string, o int, v string").repartition(4)
+    expected_lists = {}
+    for key, o, value in sorted(rows, key=lambda r: r[1]):
+        expected_lists.setdefault(key, []).append(value)
+    for chunks in (1, 7):
+        lists = {r.k: r.vals for r in keyed.ordered_values(df, "k", "v", "o", chunks=chunks).collect()}
+        assert lists == expected_lists
+        joined = {r.k: r.vals for r in keyed.concat_by_key(df, "k", "v", "o", chunks=chunks).collect()}
+        assert joined == {k: ",".join("null" if v is None else v for v in vs) for k, vs in expected_lists.items()}
