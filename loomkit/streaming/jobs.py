@@ -11,6 +11,10 @@ still in the checkpointed state; ``flush_open_windows`` reads them from the
 state store and writes them to one ``open`` folder, which the next run
 replaces. Closed and open windows never overlap, so their union is the final
 result, and a resumed run simply closes those windows itself.
+
+Sliding windows (``run_sliding_windows``) keep one value per pane of one
+slide in state rather than one per window, and merge closed panes into the
+windows that became final in each micro-batch.
 """
 
 from __future__ import annotations
@@ -31,7 +35,6 @@ from loomkit.functions.text import hashtags, split_space
 CLOSED = "closed"
 OPEN = "open"
 UPDATES = "updates"
-SNAPSHOTS = "snapshots"
 
 
 # ---------------------------------------------------------------- running
