@@ -10,7 +10,7 @@ bucket, however large, is sorted or collected in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,17 @@ def bucket_firsts(df: DataFrame, bucket: str, order: str, value: str) -> DataFra
     )
 
 
+def bucket_heads(df: DataFrame, bucket: str, order: str, n: int) -> DataFrame:
+    """The first ``n`` rows of each bucket in ``order``, all columns kept.
+
+    For ``n = 1`` this is ``bucket_firsts``-style aggregation; for larger
+    ``n`` a ranking window with a limit, which Spark plans as a per-task
+    top-``n`` before the shuffle, so only ``n`` rows per bucket and task move.
+    """
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(F.col(order)))
+    return df.withColumn("_lk_rank", rank).where(F.col("_lk_rank") <= n).drop("_lk_rank")
+
+
 def pair_with_first(df: DataFrame, bucket: str, order: str, value: str, first: str = "first_v") -> DataFrame:
     """Pair each bucket's first value with every later row of the bucket.
 

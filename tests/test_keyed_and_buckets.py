@@ -165,3 +165,10 @@ def test_chunked_lists_match_single_step_with_a_hot_key(spark):
         assert lists == expected_lists
         joined = {r.k: r.vals for r in keyed.concat_by_key(df, "k", "v", "o", chunks=chunks).collect()}
         assert joined == {k: ",".join("null" if v is None else v for v in vs) for k, vs in expected_lists.items()}
+
+
+def test_bucket_heads(spark):
+    rows = [(b, i, i * 10) for i in range(1, 10) for b in [(i - 1) // 3]]
+    df = spark.createDataFrame(rows, "b int, o int, v int").repartition(3)
+    assert sorted(r.o for r in buckets.bucket_heads(df, "b", "o", 1).collect()) == [1, 4, 7]
+    assert sorted(r.o for r in buckets.bucket_heads(df, "b", "o", 2).collect()) == [1, 2, 4, 5, 7, 8]
