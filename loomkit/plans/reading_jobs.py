@@ -117,7 +117,7 @@ def _double_v(v: pd.Series) -> pd.Series:
 
 
 def _is_even(v: pd.Series) -> pd.Series:
-    return (v % 2 == 0).astype("boolean")
+    return (v % 2 == 0).astype("boolean").mask(v.isna())
 
 
 def _series_pair(series: pd.Series, v: pd.Series) -> pd.DataFrame:
