@@ -20,6 +20,7 @@ windows that became final in each micro-batch.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -383,12 +384,18 @@ def latest_by_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame |
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
-    """The rows written by the latest batch (for complete-mode snapshots)."""
+    """The rows written by the latest batch (for complete-mode snapshots).
+
+    The latest batch id comes from the folder listing, so only that one
+    snapshot is read.
+    """
     updates = _read_batches(spark, os.path.join(out, UPDATES))
     if updates is None:
         return None
-    last = updates.select(F.max("batch_id")).scalar()
-    return updates.where(F.col("batch_id") == last).drop("batch_id")
+    ids = {int(m.group(1)) for f in updates.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
+    if not ids:
+        return updates.drop("batch_id")
+    return spark.read.parquet(os.path.join(out, UPDATES, f"batch_id={max(ids)}"))
 
 
 # ---------------------------------------------------------------- jobs
