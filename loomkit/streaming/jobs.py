@@ -280,6 +280,20 @@ def _frontier_before(spark: SparkSession, out: str, batch_id: int):
     return None if row is None else row[0]
 
 
+def _first_batch_reaching(spark: SparkSession, out: str, time_us: int | None) -> int:
+    """First batch whose frontier passed ``time_us``; panes older than it are not needed.
+
+    The frontier only moves forward and a pane is written no earlier than
+    the batch whose frontier first passes its end, so panes that start after
+    ``time_us`` all sit in this batch's folder or later ones.
+    """
+    frontier = _read_batches(spark, os.path.join(out, FRONTIER))
+    if frontier is None or time_us is None:
+        return 0
+    row = frontier.where(F.col("frontier") > F.lit(time_us)).agg(F.min("batch_id")).first()
+    return 0 if row is None or row[0] is None else int(row[0])
+
+
 def _open_panes(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame | None:
     """Panes still held in state: ``pane_start``, keys and the pane value."""
     try:
@@ -343,7 +357,9 @@ def run_sliding_windows(
             os.path.join(out, FRONTIER, f"batch_id={batch_id}")
         )
         if now is not None and now != before:
-            all_panes = spark.read.parquet(os.path.join(out, PANES)).where(F.col("batch_id") <= batch_id)
+            oldest = None if before is None else before - (length_s - slide_s) * 1_000_000
+            first = _first_batch_reaching(spark, out, oldest)
+            all_panes = spark.read.parquet(os.path.join(out, PANES)).where(F.col("batch_id").between(first, batch_id))
             final = windows_from_panes(all_panes, keys, length_s, slide_s, measure, after=before, upto=now)
             handle(final, os.path.join(out, CLOSED, f"batch_id={batch_id}"))
 
