@@ -145,3 +145,25 @@ def test_stream_hashtags_and_distinct_estimate(spark, scratch):
         .agg(F.count_distinct("tag").alias("n"))
     )
     assert {r.w.start: r.n for r in exact.collect()} == {r.window_start: r.est_tags for r in est.collect()}
+
+
+def test_tumbling_counts_survive_restart(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    rows = _posts([(s, f"w{s % 5} x  w{s % 3}") for s in range(0, 200, 3)])
+    batches = [rows[i:i + 12] for i in range(0, len(rows), 12)]
+    _write_batches(spark, src, batches[:3])
+    out, ck = _paths(scratch, "tumble-restart")
+    stream_jobs.stream_tumbling_word_count(spark, src, out, ck, pattern="posts-*.parquet", max_files=1, interval=None)
+    _write_batches(spark, src, batches[3:], start=3)
+    got = stream_jobs.stream_tumbling_word_count(spark, src, out, ck, pattern="posts-*.parquet", max_files=1, interval=None)
+    words = spark.createDataFrame(rows, SCHEMA).select(
+        "received_at", F.explode(F.split(F.rtrim("text"), " ", -1)).alias("word")
+    )
+    expected = Counter({
+        (r.w.start, r.word): r["count"]
+        for r in words.groupBy(F.window("received_at", "5 seconds").alias("w"), "word").count().collect()
+    })
+    result = Counter({(r.window_start, r.word): r.cnt for r in got.collect()})
+    assert got.count() == len(result)
+    assert result == expected
