@@ -23,41 +23,41 @@ from loomkit.sources.tables import read_table
 READING_COLUMNS = ("reading_id", "batch_no", "series", "v", "x", "taken_at")
 
 
-def readings(spark: SparkSession, folder: str, *columns: str, spread: bool = False) -> DataFrame:
+def _readings(spark: SparkSession, folder: str, *columns: str, spread: bool = False) -> DataFrame:
     return read_table(spark, folder, "readings", *columns, spread=spread)
 
 
 def ordered_buckets(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
     """Readings in ``reading_id`` order cut into ``slices`` contiguous slices."""
-    df = readings(spark, folder, "reading_id")
+    df = _readings(spark, folder, "reading_id")
     return contiguous_slices(df, ["reading_id"], slices).select("reading_id", "bucket")
 
 
 def pair_with_first(spark: SparkSession, folder: str) -> DataFrame:
     """Each later reading of a batch paired with the batch's first reading."""
-    df = readings(spark, folder, "batch_no", "reading_id", "v")
+    df = _readings(spark, folder, "batch_no", "reading_id", "v")
     return buckets.pair_with_first(df, "batch_no", "reading_id", "v")
 
 
 def head_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """The first reading (smallest ``reading_id``) of each load batch."""
-    return buckets.bucket_firsts(readings(spark, folder, "batch_no", "reading_id", "v"), "batch_no", "reading_id", "v")
+    return buckets.bucket_firsts(_readings(spark, folder, "batch_no", "reading_id", "v"), "batch_no", "reading_id", "v")
 
 
 def reduce_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' readings folded by subtraction in ``reading_id`` order."""
-    df = readings(spark, folder, "series", "reading_id", "v")
+    df = _readings(spark, folder, "series", "reading_id", "v")
     return keyed.fold_by_subtraction(df, "series", "v", "reading_id")
 
 
 def aggregate_two_level(spark: SparkSession, folder: str, zero: int = 10) -> DataFrame:
     """``zero`` plus the per-batch maxima, each batch starting from ``zero``."""
-    return buckets.max_then_sum(readings(spark, folder, "batch_no", "v"), "batch_no", "v", zero)
+    return buckets.max_then_sum(_readings(spark, folder, "batch_no", "v"), "batch_no", "v", zero)
 
 
 def batch_partial_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, sum and mean of the non-NULL readings of each load batch."""
-    return buckets.partial_stats(readings(spark, folder, "batch_no", "v"), "batch_no", "v")
+    return buckets.partial_stats(_readings(spark, folder, "batch_no", "v"), "batch_no", "v")
 
 
 def merged_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def observed_float_sum(spark: SparkSession, folder: str, initial: float = 10.0)
     The job doubles each reading; the sum is an observation of that job and
     is reported, as one row, only after it has run.
     """
-    df = readings(spark, folder, "reading_id", "v", "x")
+    df = _readings(spark, folder, "reading_id", "v", "x")
     value = metrics.observed_sum(
         df, "x", initial, mapper=lambda d: d.select("reading_id", (F.col("v").cast("bigint") * 2).alias("v2"))
     )
@@ -80,31 +80,31 @@ def observed_float_sum(spark: SparkSession, folder: str, initial: float = 10.0)
 
 def repartition_rows(spark: SparkSession, folder: str, partitions: int = 3) -> DataFrame:
     """All readings, unchanged, spread over ``partitions`` partitions."""
-    return redistribute(readings(spark, folder, *READING_COLUMNS), partitions)
+    return redistribute(_readings(spark, folder, *READING_COLUMNS), partitions)
 
 
 def group_values(spark: SparkSession, folder: str) -> DataFrame:
     """All readings of each series as one list in ``reading_id`` order."""
-    df = readings(spark, folder, "series", "reading_id", "v")
+    df = _readings(spark, folder, "series", "reading_id", "v")
     return keyed.ordered_values(df, "series", "v", "reading_id")
 
 
 def sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """64-bit sum of each series' readings and its row count."""
-    return keyed.sum_by_key(readings(spark, folder, "series", "v"), "series", "v")
+    return keyed.sum_by_key(_readings(spark, folder, "series", "v"), "series", "v")
 
 
 def sequence_file_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write ``(series, v)`` pairs with non-NULL ``v`` as a SequenceFile and read them back."""
     out = out or work_dir(spark, "series-seq")
-    pairs = readings(spark, folder, "series", "v").where(F.col("v").isNotNull())
+    pairs = _readings(spark, folder, "series", "v").where(F.col("v").isNotNull())
     files.write_sequence_file(pairs, "series", "v", out)
     return files.read_sequence_file(spark, out, "series", "v")
 
 
 def pipe_first_line_per_batch(spark: SparkSession, folder: str, command: list[str] | None = None) -> DataFrame:
     """Each batch's ``batch_no,reading_id,v`` lines through its own ``head -n 1``."""
-    df = readings(spark, folder, "batch_no", "reading_id", "v")
+    df = _readings(spark, folder, "batch_no", "reading_id", "v")
     line = F.format_string("%d,%d,%s", F.col("batch_no"), F.col("reading_id"), F.col("v"))
     return hooks.pipe_groups(df, "batch_no", "reading_id", line, command or ["head", "-n", "1"])
 
@@ -126,7 +126,7 @@ def _series_pair(series: pd.Series, v: pd.Series) -> pd.DataFrame:
 
 def udf_scalar_map(spark: SparkSession, folder: str) -> DataFrame:
     """User functions per row: a value (``v * 2``), a flag (even) and a pair."""
-    df = readings(spark, folder, "reading_id", "series", "v", spread=True)
+    df = _readings(spark, folder, "reading_id", "series", "v", spread=True)
     doubled = hooks.scalar_udf(_double_v, "bigint")
     even = hooks.scalar_udf(_is_even, "boolean")
     pair = hooks.scalar_udf(_series_pair, "struct<key:string,value:int>")
@@ -150,7 +150,7 @@ def _partition_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def map_partitions_hook(spark: SparkSession, folder: str) -> DataFrame:
     """Per-partition user code: partial count and sum of the readings of each partition."""
-    return hooks.map_partitions(readings(spark, folder, "v"), _partition_stats, "cnt bigint, total bigint")
+    return hooks.map_partitions(_readings(spark, folder, "v"), _partition_stats, "cnt bigint, total bigint")
 
 
 def _tag_partition(partition_id: int, attempt_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,7 +170,7 @@ def _tag_partition(partition_id: int, attempt_id: int, batches: Iterator[pd.Data
 def map_partitions_indexed_hook(spark: SparkSession, folder: str) -> DataFrame:
     """Per-partition user code that knows its partition and task attempt ids."""
     return hooks.map_partitions_indexed(
-        readings(spark, folder, "reading_id"),
+        _readings(spark, folder, "reading_id"),
         _tag_partition,
         "partition_id int, attempt_id bigint, rows bigint, min_reading_id bigint",
     )
@@ -178,7 +178,7 @@ def map_partitions_indexed_hook(spark: SparkSession, folder: str) -> DataFrame:
 
 def udaf_custom(spark: SparkSession, folder: str) -> DataFrame:
     """Per series, a user aggregate: the largest absolute reading, from zero 0."""
-    df = readings(spark, folder, "series", "v", spread=True).where(F.col("v").isNotNull())
+    df = _readings(spark, folder, "series", "v", spread=True).where(F.col("v").isNotNull())
     return hooks.fold_by_key(
         df,
         "series",

@@ -32,7 +32,7 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
     return out or os.path.join(base, "out"), checkpoint or os.path.join(base, "checkpoint")
 
 
-def posts_stream(spark: SparkSession, folder: str, pattern: str = POSTS_PATTERN, max_files: int | None = None) -> DataFrame:
+def _posts_stream(spark: SparkSession, folder: str, pattern: str = POSTS_PATTERN, max_files: int | None = None) -> DataFrame:
     return file_stream(spark, folder, pattern, max_files_per_trigger=max_files)
 
 
@@ -42,7 +42,7 @@ def stream_hashtags(
 ) -> DataFrame:
     """Every hashtag occurrence with its post id and arrival time, appended as it arrives."""
     out, checkpoint = _paths(spark, "stream-hashtags", out, checkpoint)
-    jobs.stream_tags_to_parquet(posts_stream(spark, folder, pattern, max_files), out, checkpoint)
+    jobs.stream_tags_to_parquet(_posts_stream(spark, folder, pattern, max_files), out, checkpoint)
     return spark.read.parquet(out)
 
 
@@ -52,7 +52,7 @@ def _windowed(
     interval: str | None = None,
 ) -> DataFrame:
     out, checkpoint = _paths(spark, name, out, checkpoint)
-    posts = posts_stream(spark, folder, pattern, max_files)
+    posts = _posts_stream(spark, folder, pattern, max_files)
     if key == "tag":
         events = jobs.tag_occurrences(posts, time_col)
     else:
@@ -142,7 +142,7 @@ def stream_running_word_count(
     """Running count per word from the seed counts in ``initial_counts``."""
     out, checkpoint = _paths(spark, "stream-running-words", out, checkpoint)
     seed = seed if seed is not None else read_table(spark, folder, "initial_counts", "word", "n")
-    jobs.seeded_running_counts(spark, posts_stream(spark, folder, pattern, max_files), seed, out, checkpoint)
+    jobs.seeded_running_counts(spark, _posts_stream(spark, folder, pattern, max_files), seed, out, checkpoint)
     return jobs.latest_snapshot(spark, out)
 
 
@@ -152,7 +152,7 @@ def stream_custom_state_word_count(
 ) -> DataFrame:
     """Per-word counts kept by a user update function over stream state."""
     out, checkpoint = _paths(spark, "stream-custom-state", out, checkpoint)
-    jobs.custom_state_counts(posts_stream(spark, folder, pattern, max_files), out, checkpoint, update)
+    jobs.custom_state_counts(_posts_stream(spark, folder, pattern, max_files), out, checkpoint, update)
     return jobs.latest_by_key(spark, out, ["word"])
 
 
@@ -162,7 +162,7 @@ def stream_tag_batches_to_files(
 ) -> DataFrame:
     """Each micro-batch's tag counts in a folder per batch id, summed over all batches."""
     out, checkpoint = _paths(spark, "stream-tag-batches", out, checkpoint)
-    jobs.tag_batches_to_folders(posts_stream(spark, folder, pattern, max_files), out, checkpoint)
+    jobs.tag_batches_to_folders(_posts_stream(spark, folder, pattern, max_files), out, checkpoint)
     return spark.read.parquet(out).groupBy("tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
@@ -172,7 +172,7 @@ def approx_distinct_tags_per_window(
 ) -> DataFrame:
     """Estimated distinct hashtags per 60-second window sliding by 2 seconds."""
     out, checkpoint = _paths(spark, "stream-distinct-tags", out, checkpoint)
-    tags = jobs.tag_occurrences(posts_stream(spark, folder, pattern, max_files), "received_at")
+    tags = jobs.tag_occurrences(_posts_stream(spark, folder, pattern, max_files), "received_at")
     jobs.approx_distinct_per_window(tags, "received_at", "tag", "60 seconds", "2 seconds", out, checkpoint, ARRIVAL_DELAY)
     result = jobs.read_windows(spark, out)
     if result is None:

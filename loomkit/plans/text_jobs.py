@@ -20,23 +20,24 @@ from loomkit.sources.tables import read_table
 KEYWORD = "Spark"
 
 
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file: ``path``, 1-based ``line_no``, ``line``."""
     return text.lines_of(read_table(spark, folder, "text_files", "path", "content"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every single-space token over all lines of all files."""
-    return text.word_count(text_lines(spark, folder))
+    return text.word_count(file_lines(spark, folder))
 
 
 def line_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each distinct line over all files."""
-    return text.line_frequency(text_lines(spark, folder))
+    return text.line_frequency(file_lines(spark, folder))
 
 
 def grep_lines(spark: SparkSession, folder: str, keyword: str = KEYWORD) -> DataFrame:
     """Every line containing ``keyword``, with its file and 1-based line number."""
-    return text.grep(text_lines(spark, folder), keyword).select("path", "line_no", "line")
+    return text.grep(file_lines(spark, folder), keyword).select("path", "line_no", "line")
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +47,12 @@ def count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_skip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line but the first of each file; position alone decides."""
-    return text_lines(spark, folder).where(F.col("line_no") >= 2)
+    return file_lines(spark, folder).where(F.col("line_no") >= 2)
 
 
 def keyword_token_counts(spark: SparkSession, folder: str, keyword: str = KEYWORD) -> DataFrame:
     """Tokens containing 'a' and tokens containing 'b' in lines with ``keyword``."""
-    return text.keyword_token_counts(text_lines(spark, folder), keyword, ("a", "b"))
+    return text.keyword_token_counts(file_lines(spark, folder), keyword, ("a", "b"))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -61,13 +62,13 @@ def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, folder: str, lg_k: int = 16) -> DataFrame:
     """Estimated number of distinct single-space tokens (sketch, ~0.4% error)."""
-    words = text.tokens_of(text_lines(spark, folder), "line")
+    words = text.tokens_of(file_lines(spark, folder), "line")
     return sketches.approx_distinct(words, "word", lg_k=lg_k, out="est_words")
 
 
 def sampled_word_count(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Word counts estimated from a random ``fraction`` of the lines, scaled up."""
-    sample = sample_rows(text_lines(spark, folder).select("line"), fraction, seed)
+    sample = sample_rows(file_lines(spark, folder).select("line"), fraction, seed)
     return text.word_count(sample).select("word", F.round(F.col("cnt") / F.lit(fraction)).cast("bigint").alias("est_cnt"))
 
 
