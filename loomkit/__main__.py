@@ -22,14 +22,16 @@ JOB_MODULES = (text_jobs, post_jobs, reading_jobs, catalog_jobs, people_jobs, re
 
 
 def available_jobs() -> dict[str, object]:
-    """Public functions of the job modules whose first two parameters are (spark, folder)."""
+    """Public job functions taking (spark, folder) with every other parameter optional."""
     jobs = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "folder"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            ):
                 jobs[name] = fn
     return jobs
 
