@@ -22,12 +22,20 @@ from loomkit.sources.tables import read_table
 
 READING_COLUMNS = ("reading_id", "batch_no", "series", "v", "x", "taken_at")
 
+# Defaults of the reading jobs: three ordered slices, a zero value of 10 for
+# the two-level aggregate, an initial 10.0 for the observed sum, and three
+# partitions for redistribution.
+SLICES = 3
+ZERO = 10
+INITIAL = 10.0
+PARTITIONS = 3
+
 
 def _readings(spark: SparkSession, folder: str, *columns: str, spread: bool = False) -> DataFrame:
     return read_table(spark, folder, "readings", *columns, spread=spread)
 
 
-def ordered_buckets(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
+def ordered_buckets(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
     """Readings in ``reading_id`` order cut into ``slices`` contiguous slices."""
     df = _readings(spark, folder, "reading_id")
     return contiguous_slices(df, ["reading_id"], slices).select("reading_id", "bucket")
@@ -50,7 +58,7 @@ def reduce_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.fold_by_subtraction(df, "series", "v", "reading_id")
 
 
-def aggregate_two_level(spark: SparkSession, folder: str, zero: int = 10) -> DataFrame:
+def aggregate_two_level(spark: SparkSession, folder: str, zero: int = ZERO) -> DataFrame:
     """``zero`` plus the per-batch maxima, each batch starting from ``zero``."""
     return buckets.max_then_sum(_readings(spark, folder, "batch_no", "v"), "batch_no", "v", zero)
 
@@ -65,7 +73,7 @@ def merged_stats(spark: SparkSession, folder: str) -> DataFrame:
     return buckets.merge_stats(batch_partial_stats(spark, folder))
 
 
-def observed_float_sum(spark: SparkSession, folder: str, initial: float = 10.0) -> DataFrame:
+def observed_float_sum(spark: SparkSession, folder: str, initial: float = INITIAL) -> DataFrame:
     """Map every reading while summing ``x`` on the side, from ``initial``.
 
     The job doubles each reading; the sum is an observation of that job and
@@ -78,7 +86,7 @@ def observed_float_sum(spark: SparkSession, folder: str, initial: float = 10.0)
     return spark.createDataFrame([(value,)], "observed double")
 
 
-def repartition_rows(spark: SparkSession, folder: str, partitions: int = 3) -> DataFrame:
+def repartition_rows(spark: SparkSession, folder: str, partitions: int = PARTITIONS) -> DataFrame:
     """All readings, unchanged, spread over ``partitions`` partitions."""
     return redistribute(_readings(spark, folder, *READING_COLUMNS), partitions)
 

@@ -21,6 +21,14 @@ from loomkit.streaming.sources import file_stream
 
 POSTS_PATTERN = "posts.parquet"
 
+# Window settings of the stream jobs: 5-second tumbling word windows, 60-second
+# tag windows sliding by 2 seconds, 60-second creation-time tag windows, and
+# ten tags per ranked window.
+WORD_WINDOW = "5 seconds"
+TAG_WINDOW = "60 seconds"
+TAG_SLIDE = "2 seconds"
+TOP_TAGS = 10
+
 # Arrival order is delivery order, so arrival-time windows need only a short
 # watermark delay; creation-time windows must wait for late posts.
 ARRIVAL_DELAY = "10 seconds"
@@ -74,7 +82,7 @@ def stream_tumbling_word_count(
 ) -> DataFrame:
     """Word counts per 5-second tumbling window of arrival time, micro-batches at a fixed interval."""
     return _windowed(
-        spark, folder, "stream-words-5s", "word", "5 seconds", None, "received_at", ARRIVAL_DELAY,
+        spark, folder, "stream-words-5s", "word", WORD_WINDOW, None, "received_at", ARRIVAL_DELAY,
         jobs.write_overwrite, out, checkpoint, pattern, max_files, interval,
     )
 
@@ -85,12 +93,12 @@ def stream_sliding_tag_count(
 ) -> DataFrame:
     """Hashtag counts per 60-second window of arrival time sliding by 2 seconds."""
     return _windowed(
-        spark, folder, "stream-tags-60s", "tag", "60 seconds", "2 seconds", "received_at", ARRIVAL_DELAY,
+        spark, folder, "stream-tags-60s", "tag", TAG_WINDOW, TAG_SLIDE, "received_at", ARRIVAL_DELAY,
         jobs.write_overwrite, out, checkpoint, pattern, max_files,
     )
 
 
-def _ranking(by: str, k: int = 10):
+def _ranking(by: str, k: int = TOP_TAGS):
     def handle(counts: DataFrame, target: str) -> None:
         jobs.write_overwrite(jobs.rank_windows(counts, "tag", by, k), target)
 
@@ -102,8 +110,8 @@ def _ranked_windows(
     pattern: str, max_files: int | None,
 ) -> DataFrame:
     result = _windowed(
-        spark, folder, name, "tag", "60 seconds", "2 seconds", "received_at", ARRIVAL_DELAY,
-        _ranking(by), out, checkpoint, pattern, max_files,
+        spark, folder, name, "tag", TAG_WINDOW, TAG_SLIDE, "received_at", ARRIVAL_DELAY,
+        _ranking(by, TOP_TAGS), out, checkpoint, pattern, max_files,
     )
     return result.select("window_start", "window_end", "pos", "tag", "cnt", "total_tags") if "pos" in result.columns else result
 
@@ -130,7 +138,7 @@ def stream_event_time_tag_count(
 ) -> DataFrame:
     """Hashtag counts per 60-second window of creation time; posts later than ``delay`` may be dropped."""
     return _windowed(
-        spark, folder, "stream-tags-event-time", "tag", "60 seconds", None, "created_at", delay,
+        spark, folder, "stream-tags-event-time", "tag", TAG_WINDOW, None, "created_at", delay,
         jobs.write_overwrite, out, checkpoint, pattern, max_files,
     )
 
@@ -173,7 +181,7 @@ def approx_distinct_tags_per_window(
     """Estimated distinct hashtags per 60-second window sliding by 2 seconds."""
     out, checkpoint = _paths(spark, "stream-distinct-tags", out, checkpoint)
     tags = jobs.tag_occurrences(_posts_stream(spark, folder, pattern, max_files), "received_at")
-    jobs.approx_distinct_per_window(tags, "received_at", "tag", "60 seconds", "2 seconds", out, checkpoint, ARRIVAL_DELAY)
+    jobs.approx_distinct_per_window(tags, "received_at", "tag", TAG_WINDOW, TAG_SLIDE, out, checkpoint, ARRIVAL_DELAY)
     result = jobs.read_windows(spark, out)
     if result is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, est_tags bigint")

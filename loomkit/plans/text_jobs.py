@@ -17,7 +17,10 @@ from loomkit.session import work_dir
 from loomkit.sources import files
 from loomkit.sources.tables import read_table
 
+# The keyword the line filters look for (case-sensitive), and how many words
+# the top-words report lists.
 KEYWORD = "Spark"
+TOP_K = 10
 
 
 def file_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +58,7 @@ def keyword_token_counts(spark: SparkSession, folder: str, keyword: str = KEYWOR
     return text.keyword_token_counts(file_lines(spark, folder), keyword, ("a", "b"))
 
 
-def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def top_words(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent single-space tokens."""
     return text.top_words(word_count(spark, folder), k)
 
