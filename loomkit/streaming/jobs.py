@@ -345,10 +345,12 @@ def run_sliding_windows(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("window.start").alias("pane_start"), *keys, "value")
-        closed.write.mode("overwrite").parquet(os.path.join(out, PANES, f"batch_id={batch_id}"))
+        # One action on the micro-batch; later steps read what it wrote, so the
+        # stateful micro-batch is not executed twice.
+        pane_dir = os.path.join(out, PANES, f"batch_id={batch_id}")
+        batch.select(F.col("window.start").alias("pane_start"), *keys, "value").write.mode("overwrite").parquet(pane_dir)
         before = _frontier_before(spark, out, batch_id)
-        latest = closed.agg(F.max(_micros("pane_start"))).first()[0]
+        latest = spark.read.parquet(pane_dir).agg(F.max(_micros("pane_start"))).first()[0]
         now = before
         if latest is not None:
             latest += slide_s * 1_000_000
