@@ -167,3 +167,38 @@ def test_tumbling_counts_survive_restart(spark, scratch):
     result = Counter({(r.window_start, r.word): r.cnt for r in got.collect()})
     assert got.count() == len(result)
     assert result == expected
+
+
+def test_custom_state_folders_and_estimates_survive_restart(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    rows = _posts([(s, f"w{s % 4} #t{s % 5} #u{s % 7}") for s in range(0, 240, 2)])
+    batches = [rows[i:i + 20] for i in range(0, len(rows), 20)]
+    batch = spark.createDataFrame(rows, SCHEMA)
+    jobs_to_run = {
+        "custom": stream_jobs.stream_custom_state_word_count,
+        "folders": stream_jobs.stream_tag_batches_to_files,
+        "distinct": stream_jobs.approx_distinct_tags_per_window,
+    }
+    _write_batches(spark, src, batches[:2])
+    for name, job in jobs_to_run.items():
+        out, ck = _paths(scratch, name)
+        job(spark, src, out, ck, pattern="posts-*.parquet", max_files=1)
+    _write_batches(spark, src, batches[2:], start=2)
+    results = {}
+    for name, job in jobs_to_run.items():
+        out, ck = _paths(scratch, name)
+        results[name] = job(spark, src, out, ck, pattern="posts-*.parquet", max_files=1)
+
+    words = {r.word: r.cnt for r in text.word_count(batch.select(F.col("text").alias("line"))).collect()}
+    assert {r.word: r.cnt for r in results["custom"].collect()} == words
+    tags = {r.tag: r.cnt for r in text.hashtag_counts(batch).collect()}
+    assert {r.tag: r.cnt for r in results["folders"].collect()} == tags
+    exact = {
+        r.w.start: r.n
+        for r in text.tag_occurrences(batch, "received_at")
+        .groupBy(F.window("received_at", "60 seconds", "2 seconds").alias("w"))
+        .agg(F.count_distinct("tag").alias("n"))
+        .collect()
+    }
+    assert {r.window_start: r.est_tags for r in results["distinct"].collect()} == exact
