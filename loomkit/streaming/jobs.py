@@ -365,6 +365,11 @@ def run_sliding_windows(
             final = windows_from_panes(all_panes, keys, length_s, slide_s, measure, after=before, upto=now)
             handle(final, os.path.join(out, CLOSED, f"batch_id={batch_id}"))
 
+    # An empty frontier before the first batch, so every batch reads an existing
+    # folder; rewriting it on a restart changes nothing.
+    spark.createDataFrame([(None,)], "frontier bigint").write.mode("overwrite").parquet(
+        os.path.join(out, FRONTIER, "batch_id=-1")
+    )
     writer = panes.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
     query = run_stream(writer, interval)
 
