@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import subprocess
 import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, repeat
@@ -139,8 +140,11 @@ def fold_by_key(
     )
 
 
-def _drain(stream, sink: list[bytes]) -> None:
-    sink.append(stream.read())
+def _drain(stream, sink: deque[str]) -> None:
+    """Move a process's output lines into ``sink`` as they are printed."""
+    for raw in stream:
+        sink.append(raw.decode("utf-8").rstrip("\r\n"))
+    stream.close()
 
 
 def pipe_groups(
@@ -150,9 +154,10 @@ def pipe_groups(
 
     Rows are hash-partitioned by group and sorted inside each partition, so
     a task streams one group after another into a fresh process, writing
-    lines as Arrow batches arrive; no group is held in memory. Every line
-    the processes print becomes a row. A process exiting with a non-zero
-    status fails the task, and so the job.
+    lines as Arrow batches arrive and passing printed lines on after each
+    batch; neither a group nor its output is held in memory. Every line the
+    processes print becomes a row. A process exiting with a non-zero status
+    fails the task, and so the job.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = (
@@ -162,8 +167,11 @@ def pipe_groups(
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[str, Any] = {"proc": None, "reader": None, "out": [], "closed": False}
-        produced: list[str] = []
+        # Output lines move from a reader thread through this queue and are
+        # yielded after every input batch, so a long or chatty group is never
+        # held in memory, on either side of the process.
+        produced: deque[str] = deque()
+        state: dict[str, Any] = {"proc": None, "reader": None, "closed": False}
         current: Any = object()
 
         def finish() -> None:
@@ -178,13 +186,12 @@ def pipe_groups(
             code = proc.wait()
             if code != 0:
                 raise RuntimeError(f"command {command!r} exited with status {code}")
-            produced.extend(b"".join(state["out"]).decode("utf-8").splitlines())
             state["proc"] = None
 
         def start() -> None:
             proc = subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
-            state.update(proc=proc, out=[], closed=False)
-            state["reader"] = threading.Thread(target=_drain, args=(proc.stdout, state["out"]))
+            state.update(proc=proc, closed=False)
+            state["reader"] = threading.Thread(target=_drain, args=(proc.stdout, produced), daemon=True)
             state["reader"].start()
 
         def send(lines: list[str]) -> None:
@@ -196,6 +203,11 @@ def pipe_groups(
                 # The command stopped reading (as head does); its exit status decides.
                 state["closed"] = True
 
+        def ready() -> Iterator[pd.DataFrame]:
+            lines = [produced.popleft() for _ in range(len(produced))]
+            if lines:
+                yield pd.DataFrame({"line": lines})
+
         for pdf in batches:
             for g, rows in groupby(zip(pdf["_g"].tolist(), pdf["_line"].tolist()), key=lambda r: r[0]):
                 if g != current:
@@ -203,12 +215,9 @@ def pipe_groups(
                     start()
                     current = g
                 send([text for _, text in rows])
-            if produced:
-                yield pd.DataFrame({"line": produced})
-                produced.clear()
+            yield from ready()
         finish()
-        if produced:
-            yield pd.DataFrame({"line": produced})
+        yield from ready()
 
     return prepared.mapInPandas(run, schema="line string")
 
