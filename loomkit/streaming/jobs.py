@@ -272,26 +272,58 @@ def windows_from_panes(
     )
 
 
-def _frontier_before(spark: SparkSession, out: str, batch_id: int):
-    frontier = _read_batches(spark, os.path.join(out, FRONTIER))
-    if frontier is None:
-        return None
-    row = frontier.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).select("frontier").first()
-    return None if row is None else row[0]
+class _Frontiers:
+    """Frontier per micro-batch, kept on the driver for windows that can still close.
+
+    The frontier (end of the latest closed pane) only moves forward. It is
+    written to ``out/frontier`` per batch for restarts, and read back from
+    there once, when a run starts; afterwards each batch records its own and
+    entries no open window can need are dropped, so the history is as long as
+    a window, not as long as the stream.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, keep_us: int):
+        self.spark, self.folder, self.keep_us = spark, folder, keep_us
+        self.rows: list[tuple[int, int]] = []
+        self.last_batch = -1
+        self.loaded = False
+
+    def load(self, batch_id: int) -> None:
+        """Read what batches before ``batch_id`` recorded, once per run."""
+        if self.loaded:
+            return
+        self.loaded = True
+        done = self.spark.read.parquet(self.folder).where(F.col("batch_id").between(0, batch_id - 1))
+        last, top = done.agg(F.max("batch_id"), F.max("frontier")).first()
+        self.last_batch = -1 if last is None else int(last)
+        if top is not None:
+            kept = done.where(F.col("frontier") > F.lit(top - self.keep_us)).select("batch_id", "frontier")
+            self.rows = sorted((int(r[0]), int(r[1])) for r in kept.collect())
+
+    def latest(self) -> int | None:
+        return self.rows[-1][1] if self.rows else None
+
+    def record(self, batch_id: int, frontier: int | None) -> None:
+        self.spark.createDataFrame([(frontier,)], "frontier bigint").write.mode("overwrite").parquet(
+            os.path.join(self.folder, f"batch_id={batch_id}")
+        )
+        self.last_batch = max(self.last_batch, batch_id)
+        if frontier is not None and frontier != self.latest():
+            self.rows.append((batch_id, frontier))
 
-def _first_batch_reaching(spark: SparkSession, out: str, time_us: int | None) -> int:
-    """First batch whose frontier passed ``time_us``; panes older than it are not needed.
+    def first_reaching(self, time_us: int | None) -> int:
+        """First batch whose frontier passed ``time_us``; panes older than it are not needed.
 
-    The frontier only moves forward and a pane is written no earlier than
-    the batch whose frontier first passes its end, so panes that start after
-    ``time_us`` all sit in this batch's folder or later ones.
-    """
-    frontier = _read_batches(spark, os.path.join(out, FRONTIER))
-    if frontier is None or time_us is None:
-        return 0
-    row = frontier.where(F.col("frontier") > F.lit(time_us)).agg(F.min("batch_id")).first()
-    return 0 if row is None or row[0] is None else int(row[0])
+        A pane is written no earlier than the batch whose frontier first
+        passes its end, so panes that start after ``time_us`` all sit in
+        this batch's folder or later ones. Earlier entries are then dropped:
+        later calls ask about later times.
+        """
+        if time_us is None:
+            return 0
+        keep = [r for r in self.rows if r[1] > time_us]
+        self.rows = keep or self.rows[-1:]
+        return keep[0][0] if keep else self.last_batch
 
 
 def _open_panes(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame | None:
@@ -330,9 +362,12 @@ def run_sliding_windows(
     written per batch to ``out/panes``; the frontier (end of the latest
     closed pane) to ``out/frontier``. Each batch then merges the panes into
     the windows whose end passed the frontier in that batch, which are
-    final, and hands them to ``handle``. At the end of a bounded run the
-    windows beyond the frontier are merged from the closed panes and the
-    panes still in state, and written to ``out/open``.
+    final, and hands them to ``handle``; it reads only the pane folders of
+    batches that can still feed such a window, found from the frontier
+    history the driver keeps, so a batch costs the same after a day of
+    batches as after one. At the end of a bounded run the windows beyond
+    the frontier are merged from the closed panes and the panes still in
+    state, and written to ``out/open``.
     """
     spark = events.sparkSession
     length_s, slide_s = _seconds(length), _seconds(slide)
@@ -344,37 +379,50 @@ def run_sliding_windows(
         .agg(measure.pane().alias("value"))
     )
 
+    span, step = length_s * 1_000_000, slide_s * 1_000_000
+    pane_root = os.path.join(out, PANES)
+    frontiers = _Frontiers(spark, os.path.join(out, FRONTIER), span)
+
+    def panes_of(first: int, last: int) -> DataFrame:
+        # Every batch writes its pane folder (possibly empty) before anything
+        # else, so the folders of batches ``first..last`` all exist.
+        paths = [os.path.join(pane_root, f"batch_id={b}") for b in range(first, last + 1)]
+        return spark.read.option("basePath", pane_root).parquet(*paths)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         # One action on the micro-batch; later steps read what it wrote, so the
         # stateful micro-batch is not executed twice.
-        pane_dir = os.path.join(out, PANES, f"batch_id={batch_id}")
+        pane_dir = os.path.join(pane_root, f"batch_id={batch_id}")
         batch.select(F.col("window.start").alias("pane_start"), *keys, "value").write.mode("overwrite").parquet(pane_dir)
-        before = _frontier_before(spark, out, batch_id)
+        frontiers.load(batch_id)
+        before = frontiers.latest()
         latest = spark.read.parquet(pane_dir).agg(F.max(_micros("pane_start"))).first()[0]
         now = before
         if latest is not None:
-            latest += slide_s * 1_000_000
+            latest += step
             now = latest if before is None else max(before, latest)
-        spark.createDataFrame([(now,)], "frontier bigint").write.mode("overwrite").parquet(
-            os.path.join(out, FRONTIER, f"batch_id={batch_id}")
-        )
+        frontiers.record(batch_id, now)
         if now is not None and now != before:
-            oldest = None if before is None else before - (length_s - slide_s) * 1_000_000
-            first = _first_batch_reaching(spark, out, oldest)
-            all_panes = spark.read.parquet(os.path.join(out, PANES)).where(F.col("batch_id").between(first, batch_id))
-            final = windows_from_panes(all_panes, keys, length_s, slide_s, measure, after=before, upto=now)
+            oldest = None if before is None else before - (span - step)
+            first = frontiers.first_reaching(oldest)
+            final = windows_from_panes(panes_of(first, batch_id), keys, length_s, slide_s, measure, after=before, upto=now)
             handle(final, os.path.join(out, CLOSED, f"batch_id={batch_id}"))
 
-    # An empty frontier before the first batch, so every batch reads an existing
-    # folder; rewriting it on a restart changes nothing.
+    # An empty frontier before the first batch, so the frontier folder always
+    # exists; rewriting it on a restart changes nothing.
     spark.createDataFrame([(None,)], "frontier bigint").write.mode("overwrite").parquet(
         os.path.join(out, FRONTIER, "batch_id=-1")
     )
     writer = panes.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
     query = run_stream(writer, interval)
 
-    last = _frontier_before(spark, out, 1 << 62)
-    parts = [p for p in (_open_panes(spark, checkpoint, keys), _read_batches(spark, os.path.join(out, PANES))) if p is not None]
+    frontiers.load(1 << 62)
+    last = frontiers.latest()
+    parts = [_open_panes(spark, checkpoint, keys)]
+    if frontiers.last_batch >= 0:
+        first = frontiers.first_reaching(None if last is None else last - (span - step))
+        parts.append(panes_of(first, frontiers.last_batch))
+    parts = [p for p in parts if p is not None]
     if parts:
         pending = parts[0].select("pane_start", *keys, "value")
         for p in parts[1:]:

@@ -82,6 +82,26 @@ def test_sliding_counts_survive_restart(spark, scratch):
     assert one["#all"] == len({k[0] for k in result})
 
 
+def test_sliding_counts_over_many_batches_and_a_restart(spark, scratch):
+    # Sixteen minutes of made-up posts in sixteen micro-batches: most panes
+    # leave every open window long before the end, posts without tags give
+    # batches with no closed pane, and a few posts arrive twice.
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    seconds = [s for s in range(0, 960, 5)] + [100, 100, 555]
+    bodies = {s: ("no tags here" if s % 45 == 0 else f"#k{s % 4} #k{s % 4} y #z{s % 7}") for s in seconds}
+    rows = _posts(sorted((s, bodies[s]) for s in seconds))
+    batches = [[r for r in rows if i * 60 <= (r[2] - T0).total_seconds() < (i + 1) * 60] for i in range(16)]
+    _write_batches(spark, src, batches[:7])
+    out, ck = _paths(scratch, "slide-long")
+    stream_jobs.stream_sliding_tag_count(spark, src, out, ck, pattern="posts-*.parquet", max_files=1)
+    _write_batches(spark, src, batches[7:], start=7)
+    got = stream_jobs.stream_sliding_tag_count(spark, src, out, ck, pattern="posts-*.parquet", max_files=1)
+    result = Counter({(r.window_start, r.tag): r.cnt for r in got.collect()})
+    assert got.count() == len(result)
+    assert result == _batch_tag_windows(spark.createDataFrame(rows, SCHEMA))
+
+
 def test_rankings_by_key_and_count(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
