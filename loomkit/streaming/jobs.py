@@ -560,6 +560,24 @@ def tag_batches_to_folders(
     return run_stream(writer, interval)
 
 
+def print_batches(
+    rows: DataFrame, checkpoint: str, n: int = 10, mode: str = "append", interval: str | None = None
+) -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch to the driver's console, for a quick look.
+
+    Spark's console sink gathers at most ``n`` rows per batch on the driver;
+    the batch itself is still computed in full by the executors.
+    """
+    writer = (
+        rows.writeStream.outputMode(mode)
+        .format("console")
+        .option("numRows", str(n))
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    return run_stream(writer, interval)
+
+
 def approx_distinct_per_window(
     events: DataFrame, time_col: str, key: str, length: str, slide: str, out: str, checkpoint: str,
     delay: str = "0 seconds", lg_k: int = 14, interval: str | None = None,

@@ -148,6 +148,20 @@ def test_custom_state_and_batch_folders_match_batch(spark, scratch):
     assert {r.tag: r.cnt for r in got.collect()} == {r.tag: r.cnt for r in text.hashtag_counts(batch).collect()}
 
 
+def test_print_batches_reads_every_batch(spark, scratch):
+    from loomkit.streaming import jobs
+    from loomkit.streaming.sources import file_stream
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    rows = _posts([(s, f"#p{s % 3} body {s}") for s in range(45)])
+    _write_batches(spark, src, [rows[i:i + 15] for i in range(0, 45, 15)])
+    posts = file_stream(spark, src, "posts-*.parquet", max_files_per_trigger=1)
+    query = jobs.print_batches(jobs.tag_occurrences(posts, "post_id"), os.path.join(scratch, "print-ck"), n=5)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 45
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+
+
 def test_stream_hashtags_and_distinct_estimate(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
