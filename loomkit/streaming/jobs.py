@@ -497,8 +497,8 @@ def seeded_running_counts(
     word's count in each batch with input.
     """
     seed_dir = checkpoint.rstrip("/") + "-seed"
-    if not path_exists(spark, seed_dir):
-        seed.select(F.col("word").cast("string"), F.col("n").cast("bigint")).write.parquet(seed_dir)
+    # "ignore" writes only when the folder is absent: a restart keeps the first seed.
+    seed.select(F.col("word").cast("string"), F.col("n").cast("bigint")).write.mode("ignore").parquet(seed_dir)
     seed_stream = spark.readStream.schema("word string, n bigint").parquet(seed_dir)
     words = word_occurrences(posts).select("word", F.lit(1).cast("bigint").alias("n"))
     counts = words.unionByName(seed_stream).groupBy("word").agg(F.sum("n").alias("cnt"))
