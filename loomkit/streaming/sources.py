@@ -9,6 +9,7 @@ the same columns).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -36,3 +37,23 @@ def file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def line_stream(
+    spark: SparkSession, fmt: str = "socket", text: str = "value", time: str | None = None, **options: str
+) -> DataFrame:
+    """Lines from any streaming source as ``received_at``, ``text``.
+
+    ``text`` names the source column holding a line and ``time`` the one
+    holding its arrival time; without ``time`` the micro-batch's processing
+    time is used. The tag and word jobs take the result unchanged. A socket
+    is ``line_stream(spark, "socket", host=h, port=p, includeTimestamp="true",
+    time="timestamp")``; a folder of text files is ``line_stream(spark,
+    "text", path=folder)``.
+    """
+    reader = spark.readStream.format(fmt)
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
+    lines = reader.load()
+    arrival = F.col(time).cast("timestamp") if time else F.current_timestamp()
+    return lines.select(arrival.alias("received_at"), F.col(text).cast("string").alias("text"))

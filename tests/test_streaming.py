@@ -162,6 +162,26 @@ def test_print_batches_reads_every_batch(spark, scratch):
     assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
 
 
+def test_line_stream_feeds_the_tag_jobs(spark, scratch):
+    from loomkit.streaming import jobs
+    from loomkit.streaming.sources import line_stream
+
+    # Made-up lines in text files, as a socket or a log shipper would deliver them.
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    batches = [["#a x #b", "", "no tags"], ["#a #a", "#c,d #a"], ["  #b"]]
+    for j, lines in enumerate(batches):
+        with open(os.path.join(src, f"part-{j}.txt"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    lines = line_stream(spark, "text", path=src, maxFilesPerTrigger=1)
+    assert lines.columns == ["received_at", "text"]
+    out, ck = _paths(scratch, "line-tags")
+    jobs.tag_batches_to_folders(lines, out, ck)
+    got = spark.read.parquet(out).groupBy("tag").agg(F.sum("cnt").alias("cnt"))
+    assert {r.tag: r.cnt for r in got.collect()} == {"#a": 4, "#b": 2, "#c,d": 1}
+    assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) == 3
+
+
 def test_stream_hashtags_and_distinct_estimate(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
