@@ -20,13 +20,31 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType
+
+
+def sketch_value(column: str, dtype: DataType | None = None) -> Column:
+    """``column`` as fed to a HyperLogLog sketch, with empty values kept.
+
+    The sketch skips empty strings and empty byte arrays as if they were
+    NULL, so text and bytes get a constant one-character prefix first:
+    distinct values stay distinct, the empty value becomes countable and
+    NULL stays NULL. Without ``dtype`` the column is taken as text.
+    """
+    c = F.col(column)
+    if isinstance(dtype, BinaryType):
+        return F.concat(F.lit(bytearray(b"=")), c)
+    if dtype is None or isinstance(dtype, StringType):
+        return F.concat(F.lit("="), c.cast("string"))
+    return c
 
 
 def approx_distinct(df: DataFrame, column: str, lg_k: int = 16, out: str = "estimate") -> DataFrame:
-    """One row: estimated number of distinct non-NULL values of ``column``."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint").alias(out))
+    """One row: estimated number of distinct non-NULL values of ``column`` (the empty string counts)."""
+    sketch = F.hll_sketch_agg(sketch_value(column, df.schema[column].dataType), lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(out))
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loomkit.functions.text import hashtags, split_space
+from loomkit.operators.sketches import sketch_value
 
 CLOSED = "closed"
 OPEN = "open"
@@ -232,7 +233,7 @@ def distinct_estimate(column: str, lg_k: int = 14, name: str = "est") -> PaneMea
     """Estimated distinct values of ``column`` from unioned HyperLogLog pane sketches."""
     return PaneMeasure(
         name,
-        lambda: F.hll_sketch_agg(column, lg_k),
+        lambda: F.hll_sketch_agg(sketch_value(column), lg_k),
         lambda c: F.hll_union_agg(c, True),
         lambda c: F.hll_sketch_estimate(c).cast("bigint"),
     )

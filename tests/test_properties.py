@@ -199,3 +199,68 @@ def test_sliding_tag_counts_do_not_depend_on_batching(spark, cuts):
     assert Counter({(r.window_start, r.tag): r.cnt for r in got.collect()}) == Counter(
         {(r.w.start, r.tag): r["count"] for r in expected.collect()}
     )
+
+
+BUCKETED = st.lists(st.tuples(st.integers(0, 3), VALUES), min_size=1, max_size=40)
+
+
+@CHECKS
+@given(rows=BUCKETED, p=PARTITIONS, zero=st.integers(-5, 5))
+def test_bucket_firsts_pairs_and_two_level_max(spark, rows, p, zero):
+    numbered = [(b, i, v) for i, (b, v) in enumerate(rows)]
+    df = _df(spark, numbered, "b int, o int, v int", p)
+    per_bucket = defaultdict(list)
+    for b, o, v in numbered:
+        per_bucket[b].append((o, v))
+    firsts = {r.b: (r.o, r.v) for r in buckets.bucket_firsts(df, "b", "o", "v").collect()}
+    assert firsts == {b: rs[0] for b, rs in per_bucket.items()}
+    pairs = _rows(buckets.pair_with_first(df, "b", "o", "v"))
+    assert pairs == Counter((b, o, rs[0][1], v) for b, rs in per_bucket.items() for o, v in rs[1:])
+    total = buckets.max_then_sum(df, "b", "v", zero).first().result
+    expected = zero
+    for rs in per_bucket.values():
+        present = [v for _, v in rs if v is not None]
+        expected += max([zero, *present])
+    assert total == expected
+
+
+@CHECKS
+@given(rows=PAIRS, p=PARTITIONS)
+def test_sum_by_key_equals_python_sums(spark, rows, p):
+    df = _df(spark, rows, "k string, v int", p)
+    got = {r.k: (r.total, r.n) for r in keyed.sum_by_key(df, "k", "v").collect()}
+    expected = {}
+    for k in {k for k, _ in rows}:
+        values = [v for kk, v in rows if kk == k]
+        present = [v for v in values if v is not None]
+        expected[k] = (sum(present) if present else None, len(values))
+    assert got == expected
+
+
+@CHECKS
+@given(lines=st.lists(st.text(alphabet=" #Sparkb,", max_size=12), max_size=20), p=PARTITIONS)
+def test_hashtags_and_keyword_tokens_equal_python(spark, lines, p):
+    df = _df(spark, [(x, x) for x in lines], "line string, text string", p)
+    tags = {r.tag: r.cnt for r in text.hashtag_counts(df).collect()}
+    assert tags == dict(Counter(t for x in lines for t in x.split(" ") if t.startswith("#")))
+    counts = text.keyword_token_counts(df).first()
+    kept = [_split_space_py(x) for x in lines if "Spark" in x]
+    assert counts.tokens_with_a == sum(1 for ts in kept for t in ts if "a" in t)
+    assert counts.tokens_with_b == sum(1 for ts in kept for t in ts if "b" in t)
+
+
+@CHECKS
+@given(texts=st.lists(st.text(alphabet=" \t\n\r\f\vab", max_size=10), max_size=12), p=PARTITIONS)
+def test_whitespace_tokens_split_on_five_characters_only(spark, texts, p):
+    import re
+
+    df = _df(spark, [(x,) for x in texts], "content string", p)
+    got = {r.word: r.cnt for r in text.whitespace_word_count(df).collect()}
+    assert got == dict(Counter(t for x in texts for t in re.findall(r"[^ \t\n\r\f]+", x)))
+
+
+@CHECKS
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet="xyz", max_size=3)), max_size=60), p=PARTITIONS)
+def test_distinct_estimate_is_exact_for_small_sets(spark, values, p):
+    df = _df(spark, [(v,) for v in values], "w string", p)
+    assert sketches.approx_distinct(df, "w").first().estimate == len({v for v in values if v is not None})
