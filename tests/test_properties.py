@@ -264,3 +264,36 @@ def test_whitespace_tokens_split_on_five_characters_only(spark, texts, p):
 def test_distinct_estimate_is_exact_for_small_sets(spark, values, p):
     df = _df(spark, [(v,) for v in values], "w string", p)
     assert sketches.approx_distinct(df, "w").first().estimate == len({v for v in values if v is not None})
+
+
+def _lines_py(content):
+    """Lines end at LF; a CR right before an LF is part of the terminator."""
+    if content == "":
+        return []
+    parts = content.split("\n")
+    ended = content.endswith("\n")
+    if ended:
+        parts = parts[:-1]
+    return [p[:-1] if (i < len(parts) - 1 or ended) and p.endswith("\r") else p for i, p in enumerate(parts)]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(contents=st.lists(st.text(alphabet="ab \r\n", max_size=40), min_size=1, max_size=4), split=st.sampled_from([8, 16, 1 << 20]))
+def test_folder_lines_are_numbered_as_in_the_file(spark, contents, split):
+    from loomkit.sources import files
+
+    root = tempfile.mkdtemp(prefix="loomkit-prop-")
+    for i, content in enumerate(contents):
+        with open(os.path.join(root, f"f{i}.txt"), "wb") as fh:
+            fh.write(content.encode())
+    expected = Counter(
+        (f"f{i}.txt", n, line) for i, content in enumerate(contents) for n, line in enumerate(_lines_py(content), start=1)
+    )
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        assert _rows(files.read_text_lines(spark, root, numbered=True)) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    table = spark.createDataFrame([(f"f{i}.txt", c) for i, c in enumerate(contents)], "path string, content string")
+    assert _rows(text.lines_of(table)) == expected
