@@ -99,6 +99,11 @@ def map_partitions_indexed(
     return df.mapInPandas(run, schema=schema)
 
 
+def _plain_keys(keys: pd.Series) -> pd.Series:
+    """Keys as Python objects with NULL as None, so a NULL key is a group of its own."""
+    return keys.astype(object).where(keys.notna(), None)
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -121,16 +126,19 @@ def fold_by_key(
     schema = f"{key} {key_type}, _acc {result_type}"
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # NULL keys form one group, as in groupBy; pandas would turn them into NaN.
         accs: dict[Any, Any] = {}
         for pdf in batches:
-            for k, group in pdf.groupby(key, sort=False, dropna=False):
+            for k, group in pdf.groupby(_plain_keys(pdf[key]), sort=False, dropna=False):
+                k = None if pd.isna(k) else k
                 accs[k] = reduce(add, group[value].tolist(), accs.get(k, zero))
         if accs:
-            yield pd.DataFrame({key: list(accs.keys()), "_acc": list(accs.values())})
+            yield pd.DataFrame({key: pd.Series(list(accs.keys()), dtype=object), "_acc": list(accs.values())})
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         total = reduce(merge, pdf["_acc"].tolist())
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [total]})
+        k = pdf[key].iloc[0]
+        return pd.DataFrame({key: pd.Series([None if pd.isna(k) else k], dtype=object), out: [total]})
 
     return (
         df.select(key, value)

@@ -297,3 +297,55 @@ def test_folder_lines_are_numbered_as_in_the_file(spark, contents, split):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     table = spark.createDataFrame([(f"f{i}.txt", c) for i, c in enumerate(contents)], "path string, content string")
     assert _rows(text.lines_of(table)) == expected
+
+
+@CHECKS
+@given(rows=st.lists(st.tuples(KEYS, st.integers(-9, 9)), max_size=40), p=PARTITIONS)
+def test_user_fold_equals_python_reduce(spark, rows, p):
+    from loomkit.operators import hooks
+
+    df = _df(spark, rows, "k string, v int", p)
+    got = {r.k: r.result for r in hooks.fold_by_key(
+        df, "k", "v", 0, lambda acc, v: acc + v * v, lambda a, b: a + b, "bigint"
+    ).collect()}
+    expected = defaultdict(int)
+    for k, v in rows:
+        expected[k] += v * v
+    assert got == dict(expected)
+
+
+@CHECKS
+@given(keys=st.lists(st.integers(0, 5), min_size=1, max_size=40), p=PARTITIONS)
+def test_positions_are_dense_and_follow_the_order_with_ties(spark, keys, p):
+    df = _df(spark, [(i, k) for i, k in enumerate(keys)], "id int, k int", p)
+    got = sorted((r.pos, r.k) for r in ordering.positions_desc(df, "k", partitions=p).collect())
+    assert [pos for pos, _ in got] == list(range(1, len(keys) + 1))
+    assert [k for _, k in got] == sorted(keys, reverse=True)
+
+
+@CHECKS
+@given(n=st.integers(0, 60), p=PARTITIONS, seed=st.integers(0, 5))
+def test_samples_only_hold_input_rows(spark, n, p, seed):
+    from loomkit.operators import sampling
+
+    df = _df(spark, [(i,) for i in range(n)], "id int", p)
+    kept = [r.id for r in sampling.sample_rows(df, 0.5, seed).collect()]
+    assert len(kept) == len(set(kept)) and set(kept) <= set(range(n))
+    repeated = Counter(r.id for r in sampling.sample_with_replacement(df, 0.5, seed).collect())
+    assert set(repeated) <= set(range(n))
+
+
+@CHECKS
+@given(words=st.dictionaries(st.text(alphabet="ab#,é", min_size=1, max_size=5), st.integers(1, 99), max_size=30))
+def test_sorted_tsv_round_trip(spark, words):
+    from loomkit.sources import files
+
+    counts = spark.createDataFrame(list(words.items()), "word string, cnt bigint")
+    out = os.path.join(tempfile.mkdtemp(prefix="loomkit-prop-"), "tsv")
+    files.write_sorted_tsv(counts, "word", "cnt", out)
+    assert {r.word: r.cnt for r in files.read_tsv_counts(spark, out).collect()} == words
+    for name in os.listdir(out):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name), encoding="utf-8") as fh:
+                keys = [line.split("\t")[0] for line in fh.read().splitlines()]
+            assert keys == sorted(keys, key=lambda w: w.encode("utf-8"))
