@@ -8,6 +8,7 @@ count, since no result may depend on how rows are laid out.
 from __future__ import annotations
 
 import math
+import re
 import os
 import tempfile
 from collections import Counter, defaultdict
@@ -349,3 +350,36 @@ def test_sorted_tsv_round_trip(spark, words):
             with open(os.path.join(out, name), encoding="utf-8") as fh:
                 keys = [line.split("\t")[0] for line in fh.read().splitlines()]
             assert keys == sorted(keys, key=lambda w: w.encode("utf-8"))
+
+
+def _person_py(line):
+    parts = line.split(",")
+    if len(parts) < 2:
+        return None
+    age = parts[1].strip(" \t")
+    if re.fullmatch(r"[+-]?[0-9]+", age) and -(2**31) <= int(age) < 2**31:
+        return parts[0], int(age)
+    return None
+
+
+@CHECKS
+@given(lines=st.lists(st.text(alphabet="ab ,\t\n\r+-0179", max_size=14), max_size=25), p=PARTITIONS)
+def test_people_lines_parse_as_the_rule_says(spark, lines, p):
+    from loomkit.plans import people_jobs
+
+    df = _df(spark, list(enumerate(lines)), "line_id int, value string", p)
+    people, quarantine = people_jobs.parse_people_lines(df)
+    expected = {i: _person_py(x) for i, x in enumerate(lines)}
+    assert {r.line_id: (r.name, r.age) for r in people.collect()} == {i: v for i, v in expected.items() if v}
+    assert sorted(r.line_id for r in quarantine.collect()) == sorted(i for i, v in expected.items() if v is None)
+
+
+def test_ages_with_a_line_break_are_invalid(spark):
+    from loomkit.plans import people_jobs
+
+    # Made-up lines: only spaces and tabs around an age are removed.
+    lines = ["Ann,12\n", "Bo, 13\r", "Cy,\n14", "Di,15\f", "Ed,\t16 ", "Gu,+0018"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id int, value string")
+    people, quarantine = people_jobs.parse_people_lines(df)
+    assert sorted((r.line_id, r.age) for r in people.collect()) == [(4, 16), (5, 18)]
+    assert sorted(r.line_id for r in quarantine.collect()) == [0, 1, 2, 3]
