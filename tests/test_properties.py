@@ -383,3 +383,26 @@ def test_ages_with_a_line_break_are_invalid(spark):
     people, quarantine = people_jobs.parse_people_lines(df)
     assert sorted((r.line_id, r.age) for r in people.collect()) == [(4, 16), (5, 18)]
     assert sorted(r.line_id for r in quarantine.collect()) == [0, 1, 2, 3]
+
+
+@CHECKS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["k1", "k 2", "k,3"]), st.one_of(st.none(), st.text(alphabet='a ,"\'\t', max_size=6))),
+                  min_size=1, max_size=25),
+)
+def test_csv_values_round_trip_and_join_in_record_order(spark, rows):
+    from loomkit.plans import record_jobs
+
+    # Values are written by Spark's CSV writer with a NULL marker and read back
+    # by header; each key's values come back joined in rec_id order.
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "rec_id bigint, key string, value string")
+    out = os.path.join(tempfile.mkdtemp(prefix="loomkit-prop-"), "csv")
+    (
+        df.repartition(3).write.option("header", "true").option("nullValue", "\\N")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(out)
+    )
+    got = {r.key: r.vals for r in record_jobs.csv_values_by_key(spark, out, order="rec_id", null_value="\\N").collect()}
+    expected = defaultdict(list)
+    for k, v in rows:
+        expected[k].append("null" if v is None else v)
+    assert got == {k: ",".join(vs) for k, vs in expected.items()}
