@@ -406,3 +406,34 @@ def test_csv_values_round_trip_and_join_in_record_order(spark, rows):
     for k, v in rows:
         expected[k].append("null" if v is None else v)
     assert got == {k: ",".join(vs) for k, vs in expected.items()}
+
+
+AGES = st.one_of(
+    st.none(), st.booleans(), st.integers(-5, 30), st.integers(-(2**70), 2**70),
+    st.floats(allow_nan=False, allow_infinity=False, min_value=-40, max_value=40), st.text(alphabet="15 ", max_size=3),
+)
+
+
+@CHECKS
+@given(
+    docs=st.lists(
+        st.fixed_dictionaries({"name": st.one_of(st.none(), st.text(alphabet="Anb ", max_size=4))},
+                              optional={"age": AGES, "address": st.fixed_dictionaries({"city": st.text(alphabet="Os", max_size=3)})}),
+        max_size=20,
+    ),
+    p=PARTITIONS,
+)
+def test_json_teenagers_follow_json_types(spark, docs, p):
+    import json
+
+    from loomkit.plans import people_jobs
+
+    bodies = [(i, json.dumps(d)) for i, d in enumerate(docs)]
+    parsed, _ = people_jobs.parse_json_people(_df(spark, bodies, "rec_id bigint, body string", p))
+    got = {r.rec_id: (r.name, r.age) for r in people_jobs.json_teenagers(spark, parsed, "rec_id").collect()}
+    expected = {}
+    for i, d in enumerate(docs):
+        age = d.get("age")
+        if isinstance(age, (int, float)) and not isinstance(age, bool) and 13 <= age <= 19:
+            expected[i] = (d["name"], float(age))
+    assert got == expected
