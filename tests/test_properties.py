@@ -8,9 +8,10 @@ count, since no result may depend on how rows are laid out.
 from __future__ import annotations
 
 import math
-import re
 import os
+import re
 import tempfile
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -186,10 +187,14 @@ def test_sliding_tag_counts_do_not_depend_on_batching(spark, cuts):
     src = os.path.join(root, "src")
     os.makedirs(src)
     bounds = [0, *sorted(cuts), len(rows)]
+    delivered = time.time_ns()
     names = [f.name for f in POST_SCHEMA]
     for j, (a, b) in enumerate(zip(bounds, bounds[1:])):
         table = pa.Table.from_pylist([dict(zip(names, r)) for r in rows[a:b]], schema=POST_SCHEMA)
-        pq.write_table(table, os.path.join(src, f"posts-{j:03d}.parquet"))
+        path = os.path.join(src, f"posts-{j:03d}.parquet")
+        pq.write_table(table, path)
+        # One second apart, so the stream takes the files in delivery order.
+        os.utime(path, ns=(delivered + j * 1_000_000_000,) * 2)
     got = stream_jobs.stream_sliding_tag_count(
         spark, src, os.path.join(root, "out"), os.path.join(root, "ck"), pattern="posts-*.parquet", max_files=1
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -36,11 +37,19 @@ ARROW_SCHEMA = pa.schema([
 ])
 
 
+# File streams take files in modification-time order; files written within
+# one millisecond would tie, so each file gets its own time, one second apart.
+DELIVERY_START_NS = time.time_ns()
+
+
 def _write_batches(spark, folder, batches, start=0):
     names = [f.name for f in ARROW_SCHEMA]
     for j, rows in enumerate(batches, start=start):
         table = pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=ARROW_SCHEMA)
-        pq.write_table(table, os.path.join(folder, f"posts-{j:03d}.parquet"))
+        path = os.path.join(folder, f"posts-{j:03d}.parquet")
+        pq.write_table(table, path)
+        delivered = DELIVERY_START_NS + j * 1_000_000_000
+        os.utime(path, ns=(delivered, delivered))
 
 
 def _paths(scratch, name):
