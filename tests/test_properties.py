@@ -442,3 +442,43 @@ def test_json_teenagers_follow_json_types(spark, docs, p):
         if isinstance(age, (int, float)) and not isinstance(age, bool) and 13 <= age <= 19:
             expected[i] = (d["name"], float(age))
     assert got == expected
+
+
+@CHECKS
+@given(
+    posts=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.one_of(st.none(), st.text(alphabet=" #ab", max_size=8))),
+                   max_size=15),
+    p=PARTITIONS,
+)
+def test_user_flat_maps_equal_python(spark, posts, p):
+    from loomkit.operators import hooks
+    from loomkit.plans.post_jobs import post_tokens
+
+    df = _df(spark, posts, "post_id int, text string", p)
+    expected = Counter((pid, *row) for pid, body in posts for row in post_tokens(pid, body))
+    schema = "position int, token string, is_tag boolean"
+    got = hooks.flat_map(df, post_tokens, schema, inputs=["post_id", "text"], keep=["post_id"])
+    assert _rows(got) == expected
+    got = hooks.flat_map_udtf(df, post_tokens, schema, inputs=["post_id", "text"], keep=["post_id"])
+    assert _rows(got) == expected
+
+
+@CHECKS
+@given(left=PAIRS, right=PAIRS, how=st.sampled_from(["inner", "left", "right", "full"]), p=PARTITIONS)
+def test_null_safe_join_matches_null_keys(spark, left, right, how, p):
+    l = _df(spark, left, "k string, lv int", p)
+    r = _df(spark, right, "k string, rv int", p)
+    marked = [("<null>" if k is None else k, v) for k, v in left], [("<null>" if k is None else k, v) for k, v in right]
+    expected = Counter({(None if k == "<null>" else k, a, b): n for (k, a, b), n in _join_py(*marked, how).items()})
+    assert _rows(keyed.equi_join(l, r, "k", how, null_safe=True)) == expected
+
+
+@CHECKS
+@given(rows=BUCKETED, n=st.integers(1, 4), p=PARTITIONS)
+def test_bucket_heads_are_the_first_rows(spark, rows, n, p):
+    numbered = [(b, i, v) for i, (b, v) in enumerate(rows)]
+    df = _df(spark, numbered, "b int, o int, v int", p)
+    per_bucket = defaultdict(list)
+    for row in numbered:
+        per_bucket[row[0]].append(row)
+    assert _rows(buckets.bucket_heads(df, "b", "o", n)) == Counter(r for rs in per_bucket.values() for r in rs[:n])
