@@ -482,3 +482,23 @@ def test_bucket_heads_are_the_first_rows(spark, rows, n, p):
     for row in numbered:
         per_bucket[row[0]].append(row)
     assert _rows(buckets.bucket_heads(df, "b", "o", n)) == Counter(r for rs in per_bucket.values() for r in rs[:n])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(contents=st.lists(st.text(alphabet="Sparkx \r\n", max_size=30), min_size=1, max_size=5))
+def test_text_jobs_follow_the_line_rule(spark, contents):
+    import datetime as dt
+
+    from loomkit.plans import text_jobs
+
+    # A made-up text_files table in a fresh folder.
+    folder = tempfile.mkdtemp(prefix="loomkit-prop-")
+    files_rows = [(f"d/f{i}.txt", c, dt.datetime(2026, 5, 4)) for i, c in enumerate(contents)]
+    spark.createDataFrame(files_rows, "path string, content string, modified_at timestamp").write.parquet(
+        os.path.join(folder, "text_files.parquet")
+    )
+    lines = [(f"d/f{i}.txt", n, line) for i, c in enumerate(contents) for n, line in enumerate(_lines_py(c), start=1)]
+    assert text_jobs.count_lines(spark, folder).first().n_lines == len(lines)
+    assert _rows(text_jobs.header_skip_lines(spark, folder)) == Counter(r for r in lines if r[1] >= 2)
+    assert _rows(text_jobs.grep_lines(spark, folder)) == Counter(r for r in lines if "Spark" in r[2])
+    assert {r.line: r.cnt for r in text_jobs.line_frequency(spark, folder).collect()} == dict(Counter(r[2] for r in lines))
