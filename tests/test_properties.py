@@ -502,3 +502,11 @@ def test_text_jobs_follow_the_line_rule(spark, contents):
     assert _rows(text_jobs.header_skip_lines(spark, folder)) == Counter(r for r in lines if r[1] >= 2)
     assert _rows(text_jobs.grep_lines(spark, folder)) == Counter(r for r in lines if "Spark" in r[2])
     assert {r.line: r.cnt for r in text_jobs.line_frequency(spark, folder).collect()} == dict(Counter(r[2] for r in lines))
+
+
+def test_distinct_estimate_counts_empty_bytes_and_numbers(spark):
+    blobs = spark.createDataFrame([(bytearray(b""),), (bytearray(b"a"),), (bytearray(b"a"),), (None,), (bytearray(b"\x00"),)],
+                                  "b binary")
+    assert sketches.approx_distinct(blobs, "b").first().estimate == 3
+    ints = spark.createDataFrame([(1,), (2,), (None,), (2,)], "i int")
+    assert sketches.approx_distinct(ints, "i").first().estimate == 2
