@@ -510,3 +510,18 @@ def test_distinct_estimate_counts_empty_bytes_and_numbers(spark):
     assert sketches.approx_distinct(blobs, "b").first().estimate == 3
     ints = spark.createDataFrame([(1,), (2,), (None,), (2,)], "i int")
     assert sketches.approx_distinct(ints, "i").first().estimate == 2
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(contents=st.dictionaries(st.sampled_from(["a.txt", "b/c.log", "b/d e.csv", "é.txt"]),
+                                st.text(alphabet="xé\r\n ,", max_size=20), min_size=1))
+def test_whole_files_round_trip_byte_for_byte(spark, contents):
+    from loomkit.sources import files
+
+    root = tempfile.mkdtemp(prefix="loomkit-prop-")
+    for rel, content in contents.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(content.encode("utf-8"))
+    assert {r.path: r.content for r in files.read_whole_files(spark, root).collect()} == contents
