@@ -172,7 +172,7 @@ POST_SCHEMA = pa.schema([
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(cuts=st.sets(st.integers(1, 59), max_size=4))
-def test_sliding_tag_counts_do_not_depend_on_batching(spark, cuts):
+def test_stream_counts_do_not_depend_on_batching(spark, cuts):
     import datetime as dt
 
     # Made-up posts two to five seconds apart, cut into micro-batches at
@@ -206,6 +206,21 @@ def test_sliding_tag_counts_do_not_depend_on_batching(spark, cuts):
         {(r.w.start, r.tag): r["count"] for r in expected.collect()}
     )
 
+    # The tumbling word count and the user-state word count over the same files.
+    words = posts.select("received_at", F.explode(F.split("text", " ", -1)).alias("word"))
+    tumbling = stream_jobs.stream_tumbling_word_count(
+        spark, src, os.path.join(root, "out-5s"), os.path.join(root, "ck-5s"), pattern="posts-*.parquet", max_files=1,
+        interval=None,
+    )
+    expected = words.groupBy(F.window("received_at", "5 seconds").alias("w"), "word").count()
+    assert Counter({(r.window_start, r.word): r.cnt for r in tumbling.collect()}) == Counter(
+        {(r.w.start, r.word): r["count"] for r in expected.collect()}
+    )
+    state = stream_jobs.stream_custom_state_word_count(
+        spark, src, os.path.join(root, "out-state"), os.path.join(root, "ck-state"), pattern="posts-*.parquet", max_files=1
+    )
+    assert {r.word: r.cnt for r in state.collect()} == {r.word: r["count"] for r in words.groupBy("word").count().collect()}
+
 
 BUCKETED = st.lists(st.tuples(st.integers(0, 3), VALUES), min_size=1, max_size=40)
 
