@@ -146,12 +146,17 @@ def stream_event_time_tag_count(
 def stream_running_word_count(
     spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
     pattern: str = POSTS_PATTERN, max_files: int | None = None, seed: DataFrame | None = None,
+    mode: str = "complete",
 ) -> DataFrame:
-    """Running count per word from the seed counts in ``initial_counts``."""
+    """Running count per word from the seed counts in ``initial_counts``.
+
+    ``mode="update"`` writes only the words each batch changed; the result
+    is then the latest count of each word.
+    """
     out, checkpoint = _paths(spark, "stream-running-words", out, checkpoint)
     seed = seed if seed is not None else read_table(spark, folder, "initial_counts", "word", "n")
-    jobs.seeded_running_counts(spark, _posts_stream(spark, folder, pattern, max_files), seed, out, checkpoint)
-    return jobs.latest_snapshot(spark, out)
+    jobs.seeded_running_counts(spark, _posts_stream(spark, folder, pattern, max_files), seed, out, checkpoint, mode=mode)
+    return jobs.latest_snapshot(spark, out) if mode == "complete" else jobs.latest_by_key(spark, out, ["word"])
 
 
 def stream_custom_state_word_count(

@@ -489,13 +489,17 @@ def seeded_running_counts(
     out: str,
     checkpoint: str,
     interval: str | None = None,
+    mode: str = "complete",
 ) -> StreamingQuery:
     """Running count per word, starting from ``seed`` (``word``, ``n``).
 
     The seed is written once, at the first start, to a folder kept next to
     the checkpoint and read as a second stream; the checkpoint records it as
     consumed, so a restart never adds it again. Complete mode emits every
-    word's count in each batch with input.
+    word's count in each batch with input; ``mode="update"`` emits only the
+    words a batch changed, so each batch writes rows in proportion to its
+    input rather than to the whole vocabulary (read the current counts with
+    ``latest_by_key``).
     """
     seed_dir = checkpoint.rstrip("/") + "-seed"
     # "ignore" writes only when the folder is absent: a restart keeps the first seed.
@@ -503,7 +507,9 @@ def seeded_running_counts(
     seed_stream = spark.readStream.schema("word string, n bigint").parquet(seed_dir)
     words = word_occurrences(posts).select("word", F.lit(1).cast("bigint").alias("n"))
     counts = words.unionByName(seed_stream).groupBy("word").agg(F.sum("n").alias("cnt"))
-    return run_updates(counts, out, checkpoint, mode="complete", interval=interval)
+    if mode not in ("complete", "update"):
+        raise ValueError("mode must be 'complete' or 'update'")
+    return run_updates(counts, out, checkpoint, mode=mode, interval=interval)
 
 
 def add_new_occurrences(new: pd.Series, previous: int | None) -> int:

@@ -139,6 +139,22 @@ def test_running_word_count_seed_once_across_restart(spark, scratch):
     assert {r.word: r.cnt for r in second.collect()} == {"hello": 3, "spark": 2, "world": 1}
 
 
+def test_running_word_count_update_mode_writes_changed_words_only(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    seed = spark.createDataFrame([("hello", 1), ("world", 1)], "word string, n int")
+    out, ck = _paths(scratch, "running-update")
+    _write_batches(spark, src, [_posts([(0, "hello spark hello")])])
+    first = stream_jobs.stream_running_word_count(spark, src, out, ck, pattern="posts-*.parquet", seed=seed, mode="update")
+    assert {r.word: r.cnt for r in first.collect()} == {"hello": 3, "spark": 1, "world": 1}
+    _write_batches(spark, src, [_posts([(9, "spark")])], start=1)
+    second = stream_jobs.stream_running_word_count(spark, src, out, ck, pattern="posts-*.parquet", seed=seed, mode="update")
+    assert {r.word: r.cnt for r in second.collect()} == {"hello": 3, "spark": 2, "world": 1}
+    last = max(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "updates")) if d.startswith("batch_id="))
+    written = spark.read.parquet(os.path.join(out, "updates", f"batch_id={last}"))
+    assert {r.word: r.cnt for r in written.collect()} == {"spark": 2}
+
+
 def test_custom_state_and_batch_folders_match_batch(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
