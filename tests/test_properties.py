@@ -540,3 +540,36 @@ def test_whole_files_round_trip_byte_for_byte(spark, contents):
         with open(path, "wb") as fh:
             fh.write(content.encode("utf-8"))
     assert {r.path: r.content for r in files.read_whole_files(spark, root).collect()} == contents
+
+
+TEXTS = st.text(alphabet='a "\\\né,', max_size=5)
+
+
+@CHECKS
+@given(
+    docs=st.lists(
+        st.fixed_dictionaries({}, optional={
+            "name": st.one_of(st.none(), TEXTS),
+            "address": st.one_of(st.none(), st.fixed_dictionaries({}, optional={"city": st.one_of(st.none(), TEXTS)})),
+        }),
+        max_size=15,
+    ),
+    p=PARTITIONS,
+)
+def test_city_labels_decode_json_strings_and_print_null(spark, docs, p):
+    import json
+
+    from loomkit.plans import people_jobs
+
+    folder = tempfile.mkdtemp(prefix="loomkit-prop-")
+    bodies = [(i, json.dumps(d)) for i, d in enumerate(docs)]
+    spark.createDataFrame(bodies, "rec_id bigint, body string").repartition(p).write.parquet(
+        os.path.join(folder, "people_json.parquet")
+    )
+    got = {r.rec_id: r.label for r in people_jobs.people_json_city_labels(spark, folder).collect()}
+
+    def text(v):
+        return "null" if v is None else v
+
+    expected = {i: f"Name: {text(d.get('name'))}, City: {text((d.get('address') or {}).get('city'))}" for i, d in enumerate(docs)}
+    assert got == expected
