@@ -573,3 +573,22 @@ def test_city_labels_decode_json_strings_and_print_null(spark, docs, p):
 
     expected = {i: f"Name: {text(d.get('name'))}, City: {text((d.get('address') or {}).get('city'))}" for i, d in enumerate(docs)}
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(contents=st.lists(st.text(alphabet="ab \n", max_size=60), min_size=1, max_size=4), seed=st.integers(0, 9))
+def test_sampled_word_counts_scale_a_subset(spark, contents, seed):
+    import datetime as dt
+
+    from loomkit.plans import text_jobs
+
+    # A made-up text_files table in a fresh folder.
+    folder = tempfile.mkdtemp(prefix="loomkit-prop-")
+    spark.createDataFrame(
+        [(f"f{i}.txt", c, dt.datetime(2026, 5, 4)) for i, c in enumerate(contents)],
+        "path string, content string, modified_at timestamp",
+    ).write.parquet(os.path.join(folder, "text_files.parquet"))
+    exact = Counter(t for c in contents for line in _lines_py(c) for t in _split_space_py(line))
+    for r in text_jobs.sampled_word_count(spark, folder, seed=seed).collect():
+        assert r.word in exact
+        assert r.est_cnt % 10 == 0 and 0 < r.est_cnt <= 10 * exact[r.word]
