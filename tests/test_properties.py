@@ -2,7 +2,9 @@
 
 Generated rows hold NULL keys and values, repeated keys and values, and one
 key that often takes most rows. Each property also draws the partition
-count, since no result may depend on how rows are laid out.
+count, since no result may depend on how rows are laid out. Examples are
+derived from each test's name, so every run checks the same cases; raise
+``max_examples`` locally to search wider.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from loomkit.operators import buckets, keyed, ordering, sketches, text
 from loomkit.plans import stream_jobs
 
-CHECKS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+CHECKS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
 
 KEYS = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]), st.just("hot"))
 VALUES = st.one_of(st.none(), st.integers(-50, 50))
@@ -170,7 +172,7 @@ POST_SCHEMA = pa.schema([
 ])
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
 @given(cuts=st.sets(st.integers(1, 59), max_size=4))
 def test_stream_counts_do_not_depend_on_batching(spark, cuts):
     import datetime as dt
@@ -298,7 +300,7 @@ def _lines_py(content):
     return [p[:-1] if (i < len(parts) - 1 or ended) and p.endswith("\r") else p for i, p in enumerate(parts)]
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
 @given(contents=st.lists(st.text(alphabet="ab \r\n", max_size=40), min_size=1, max_size=4), split=st.sampled_from([8, 16, 1 << 20]))
 def test_folder_lines_are_numbered_as_in_the_file(spark, contents, split):
     from loomkit.sources import files
@@ -499,7 +501,7 @@ def test_bucket_heads_are_the_first_rows(spark, rows, n, p):
     assert _rows(buckets.bucket_heads(df, "b", "o", n)) == Counter(r for rs in per_bucket.values() for r in rs[:n])
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
 @given(contents=st.lists(st.text(alphabet="Sparkx \r\n", max_size=30), min_size=1, max_size=5))
 def test_text_jobs_follow_the_line_rule(spark, contents):
     import datetime as dt
@@ -527,7 +529,7 @@ def test_distinct_estimate_counts_empty_bytes_and_numbers(spark):
     assert sketches.approx_distinct(ints, "i").first().estimate == 2
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
 @given(contents=st.dictionaries(st.sampled_from(["a.txt", "b/c.log", "b/d e.csv", "é.txt"]),
                                 st.text(alphabet="xé\r\n ,", max_size=20), min_size=1))
 def test_whole_files_round_trip_byte_for_byte(spark, contents):
@@ -575,7 +577,7 @@ def test_city_labels_decode_json_strings_and_print_null(spark, docs, p):
     assert got == expected
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
 @given(contents=st.lists(st.text(alphabet="ab \n", max_size=60), min_size=1, max_size=4), seed=st.integers(0, 9))
 def test_sampled_word_counts_scale_a_subset(spark, contents, seed):
     import datetime as dt
