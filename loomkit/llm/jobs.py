@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.licences import find_licences
+from loomkit.llm.packing import pack_documents
 from loomkit.llm.url_filter import Rule, judge_urls
 from loomkit.llm.vector_search import top_inner_products
 from loomkit.sources.tables import read_table
@@ -36,3 +35,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose whole text is a known licence or licence notice."""
     return find_licences(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document goes in training sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents", "doc_id", "text"))
