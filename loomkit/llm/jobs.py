@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomkit.llm.licences import find_licences
 from loomkit.llm.packing import pack_documents
+from loomkit.llm.quality import judge_quality
 from loomkit.llm.url_filter import Rule, judge_urls
 from loomkit.llm.vector_search import top_inner_products
 from loomkit.sources.tables import read_table
@@ -40,3 +41,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether it is good enough to train on."""
+    return judge_quality(read_table(spark, folder, "documents", "doc_id", "text", "lang", "source"))
