@@ -108,6 +108,11 @@ class Fingerprints:
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values(seed)[data] * powers[: len(data)], out=self._sums[1:])
 
+    def runs(self, length: int) -> np.ndarray:
+        """A value for every substring of ``length`` bytes, in order; comparable only with each other."""
+        count = max(0, len(self._sums) - length)
+        return (self._sums[length:] - self._sums[:count]) * self._inverse[:count]
+
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One value for each ``data[start:end]``; the length takes part."""
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
