@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.licences import find_licences
+from loomkit.llm.near_duplicates import find_near_duplicates
 from loomkit.llm.packing import pack_documents
 from loomkit.llm.quality import judge_quality
+from loomkit.llm.repeated_passages import remove_repeated_passages
 from loomkit.llm.url_filter import Rule, judge_urls
 from loomkit.llm.vector_search import top_inner_products
 from loomkit.sources.tables import read_table
@@ -46,3 +48,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document and whether it is good enough to train on."""
     return judge_quality(read_table(spark, folder, "documents", "doc_id", "text", "lang", "source"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by runs of four words."""
+    return find_near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    return remove_repeated_passages(read_table(spark, folder, "documents", "doc_id", "text"))
