@@ -5,9 +5,10 @@ for each. Here a table's key pairs one band of a first collection with one band
 of a second, so 6 + 9 bands from 24 minhashes give 54 tables.
 
 Texts with the same set of shingles form a class, which enters the tables once.
-In a bucket, every class is compared with a few pivots, never with all others:
-classes that are similar to each other nearly always share a similar pivot in
-one of the tables. Every link is confirmed on the complete sets, and the smallest
+In a bucket, every class is compared with a few pivots, never with all others.
+Pivots are the classes that meet most others in all tables. Copies that were
+changed independently lie around their common origin, so two that are similar to
+each other are also similar to the one closest to it. Every link is confirmed on the complete sets, and the smallest
 id of a connected component names the group.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.storage import row_keys, stored, without
@@ -27,7 +28,7 @@ from loomkit.llm.textarrays import Fingerprints, Texts, grams, lower_ascii, mix,
 FIRST_BANDS, FIRST_ROWS = 6, 1
 SECOND_BANDS, SECOND_ROWS = 9, 2
 """At similarity 0.8 a pair shares no table with a probability of 0.00016."""
-PIVOTS = 4
+PIVOTS = 8
 
 _HASHES = FIRST_BANDS * FIRST_ROWS + SECOND_BANDS * SECOND_ROWS
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,6 +110,12 @@ def _linked(percent: int):
     return linked
 
 
+def _centrality(k: int) -> Column:
+    """Orders a bucket's classes: those that meet most others first, for each ``k`` a little differently."""
+    swing = F.pmod(F.xxhash64("same", F.lit(k)), F.lit(1000)) * (k / PIVOTS / 1000)
+    return F.struct(F.col("weight") * (1 + swing), F.col("same").alias("pivot"), F.col("size").alias("pivot_size"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """For pairs (``same``, ``pivot``): each node and ``root``, the smallest node it is connected with."""
     both = links.select(F.col("same").alias("node"), F.col("pivot").alias("other"))
@@ -151,7 +158,7 @@ def find_near_duplicates(
     rows = stored(given.mapInArrow(_signatures(shingle_words), signed), "signatures")
 
     filled = rows.where("n_shingles > 0")
-    classes = filled.groupBy("same").agg(F.first("hashes").alias("hashes"), F.min(F.struct("row_id", "row_text")).alias("row"))
+    classes = filled.groupBy("same").agg(F.first("n_shingles").cast("int").alias("size"), F.first("hashes").alias("hashes"), F.min(F.struct("row_id", "row_text")).alias("row"))
     first = [F.col("hashes")[i] for i in range(FIRST_BANDS * FIRST_ROWS)]
     second = [F.col("hashes")[len(first) + i] for i in range(SECOND_BANDS * SECOND_ROWS)]
     tables = F.array(
@@ -161,10 +168,17 @@ def find_near_duplicates(
             for j in range(SECOND_BANDS)
         )
     )
-    keys = classes.select("same", F.explode(tables).alias("key"))
-    pivots = keys.groupBy("key").agg(F.count("*").alias("n"), *(F.min(F.struct(F.xxhash64("same", F.lit(k)), "same")).alias(f"p{k}") for k in range(PIVOTS)))
-    pivots = pivots.where("n > 1").select("key", F.explode(F.array_distinct(F.array(*(F.col(f"p{k}.same") for k in range(PIVOTS))))).alias("pivot"))
-    pairs = keys.join(pivots, "key").where("same != pivot").select(F.least("same", "pivot").alias("same"), F.greatest("same", "pivot").alias("pivot"))
+    keys = classes.select("same", "size", F.explode(tables).alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stored(keys.join(shared, "key"), "near-buckets")
+    weights = buckets.groupBy("same").agg(F.sum("n").alias("weight"))
+    buckets = stored(buckets.drop("n").join(weights, "same"), "near-buckets")
+    pivots = buckets.groupBy("key").agg(*(F.max(_centrality(k)).alias(f"p{k}") for k in range(PIVOTS)))
+    pivots = pivots.select("key", F.inline(F.array_distinct(F.array(*(F.struct(f"p{k}.pivot", f"p{k}.pivot_size") for k in range(PIVOTS))))))
+    # Sets of too different sizes cannot be similar, whatever they hold.
+    alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
+    pairs = buckets.join(pivots, "key").where((F.col("same") != F.col("pivot")) & alike)
+    pairs = pairs.select(F.least("same", "pivot").alias("same"), F.greatest("same", "pivot").alias("pivot"))
     pairs = stored(pairs.distinct(), "near-pairs")
 
     # One text stands for each class that is in a pair.
