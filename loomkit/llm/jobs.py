@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.language_model import score_documents
 from loomkit.llm.licences import find_licences
 from loomkit.llm.near_duplicates import find_near_duplicates
 from loomkit.llm.packing import pack_documents
 from loomkit.llm.quality import judge_quality
 from loomkit.llm.repeated_passages import remove_repeated_passages
+from loomkit.llm.sampled_pieces import decode_pieces, sample_pieces
 from loomkit.llm.url_filter import Rule, judge_urls
 from loomkit.llm.vector_search import top_inner_products
 from loomkit.sources.tables import read_table
@@ -58,3 +60,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return remove_repeated_passages(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a model of all the others."""
+    return score_documents(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled pieces of every document, and whether they decode to its exact text."""
+    found = decode_pieces(sample_pieces(read_table(spark, folder, "documents", "doc_id", "text")))
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless.alias("lossless"))
