@@ -113,10 +113,12 @@ def _next_round(width: int):
 def _decide(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The windows proved repeated, as byte ranges, and groups that need a closer look."""
     ranked = stored(ranked, "ranked")
+    # Sums are written before they are joined, so that Spark can deal the rows of a very common string to many tasks.
     again = ranked.groupBy("inner").agg(F.count("*").alias("n"), (F.min("outer") < F.max("outer")).alias("mixed")).where("n > 1")
-    again = stored(ranked.join(again.select("inner", "mixed"), "inner"), "ranked-again")
+    again = stored(ranked.join(stored(again.select("inner", "mixed"), "inner-strings"), "inner"), "ranked-again")
     one = F.min(F.struct("doc", "at", "low", "high")).alias("one")
     outers = again.groupBy("inner", "outer").agg(F.count("*").alias("n"), F.first("mixed").alias("mixed"), one)
+    outers = stored(outers, "outer-strings")
     repeated = again.join(outers.where("n > 1").select("inner", "outer"), ["inner", "outer"])
     repeated = repeated.select("doc", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("end"))
     # Of equal outer strings, one is enough for the others to be compared with.
