@@ -15,7 +15,6 @@ the r-th piece is ``1 / r`` to the power ``sharpness``, as word frequencies fall
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
 
@@ -27,7 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.textarrays import Fingerprints, Texts, mix, slices
-from loomkit.llm.wordtokens import KEEP_WORDS, ranges
+from loomkit.llm.wordtokens import ranges
+
+KEEP_LATTICES = 400_000
+_SLOT_BITS = 20
 
 _SPACE_MARK = "▁"
 _BREAKS = np.zeros(256, dtype=bool)
@@ -40,8 +42,8 @@ class Pieces:
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.bytes: list[bytes] = []
-        self.ids: dict[bytes, int] = {}
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, dtype=np.int32)
+        ids = []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -54,8 +56,27 @@ class Pieces:
                 self.bytes.append(piece.replace(_SPACE_MARK, " ").encode())
                 # Words are cut before each space, so a space can only come first.
                 if _SPACE_MARK not in piece[1:]:
-                    self.ids[self.bytes[-1]] = i
-        self.longest = max(map(len, self.ids))
+                    ids.append(i)
+        sizes = np.array([len(self.bytes[i]) for i in ids])
+        self.longest = int(sizes.max())
+        ends = np.cumsum(sizes)
+        keys = Fingerprints(np.frombuffer(b"".join(self.bytes[i] for i in ids), np.uint8)).of(ends - sizes, ends)
+        order = np.argsort(keys)
+        self._keys, self._ids = keys[order], np.array(ids, dtype=np.int32)[order]
+        # For the leading bits of a key, where the sorted keys with those bits begin.
+        slots = (self._keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        self._first = np.searchsorted(slots, np.arange(2**_SLOT_BITS)).astype(np.int32)
+        self._most = int(np.bincount(slots).max())
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The piece with each fingerprint, or -1."""
+        place = self._first[(keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]
+        found = np.full(len(keys), -1, dtype=np.int32)
+        for k in range(self._most):
+            at = np.minimum(place + k, len(self._keys) - 1)
+            same = self._keys[at] == keys
+            found[same] = self._ids[at[same]]
+        return found
 
 
 class Lattices:
@@ -68,61 +89,83 @@ class Lattices:
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.nodes = np.zeros(0, np.int64)
-        self.reach = np.zeros(0, np.float64)
-        self.source = np.zeros(0, np.int64)
+        self.heads = np.zeros(0, np.int32)
+        self.reach = np.zeros(0, np.float32)
+        self.back = np.zeros(0, np.uint8)
         self.piece = np.zeros(0, np.int32)
         self._used = 0
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
-        if len(self.keys) + len(keys) > KEEP_WORDS:
+        if len(self.keys) + len(keys) > KEEP_LATTICES:
             self._forget()
         if not len(self.keys):
             return np.ones(len(keys), dtype=bool)
         return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
 
-    def _arcs(self, word: bytes) -> Iterator[tuple[int, int, int, float]]:
-        """(to, from, piece, log weight), in order of ``to``."""
-        ids, byte_ids = self._pieces.ids, self._pieces.byte_ids
-        spelled, i = set(), 0
-        while i < len(word):
-            size = 1 if word[i] < 0x80 else 2 if word[i] < 0xE0 else 3 if word[i] < 0xF0 else 4
-            if word[i : i + size] not in ids:
-                spelled.update(range(i, min(i + size, len(word))))
-            i += size
-        for end in range(1, len(word) + 1):
-            if end - 1 in spelled:
-                yield end, end - 1, byte_ids[word[end - 1]], -self._sharpness * math.log(len(self._pieces.bytes))
-            for start in range(max(0, end - self._pieces.longest), end):
-                piece = ids.get(word[start:end])
-                if piece is not None:
-                    yield end, start, piece, -self._sharpness * math.log(piece + 1)
-
-    def add(self, keys: np.ndarray, found: list[bytes]) -> None:
-        nodes, reach, source, pieces = [], [], [], []
-        for word in found:
-            first = self._used
-            log_sum = [0.0] + [-math.inf] * len(word)
-            into: list[list[tuple[int, int, float]]] = [[] for _ in range(len(word) + 1)]
-            for end, start, piece, weight in self._arcs(word):
-                if log_sum[start] > -math.inf:
-                    into[end].append((start, piece, log_sum[start] + weight))
-                    top = max(log_sum[end], into[end][-1][2])
-                    log_sum[end] = top + math.log(math.exp(log_sum[end] - top) + math.exp(into[end][-1][2] - top))
-            for end, arcs in enumerate(into):
-                done = 0.0
-                for k, (start, piece, weight) in enumerate(arcs):
-                    done = 1.0 if k == len(arcs) - 1 else min(1.0, done + math.exp(weight - log_sum[end]))
-                    reach.append(first + end + done)
-                    source.append(first + start)
-                    pieces.append(piece)
-            self._used += len(word) + 1
-            nodes.append(first + len(word))
+    def _arcs(self, data: np.ndarray, end_of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece in the words of ``data``: where it begins, its length and its id."""
+        prints = Fingerprints(data)
+        starts, sizes, pieces = [], [], []
+        at = np.arange(len(data))
+        for size in range(1, self._pieces.longest + 1):
+            at = at[at + size <= end_of_word[at]]
+            piece = self._pieces.find(prints.of(at, at + size))
+            starts.append(at[piece >= 0])
+            sizes.append(np.full(len(starts[-1]), size))
+            pieces.append(piece[piece >= 0])
+        # Characters without a piece are spelled byte by byte.
+        first = np.flatnonzero((data & 0xC0) != 0x80)
+        length = np.diff(np.append(first, len(data)))
+        spelled = self._pieces.find(prints.of(first, first + length)) < 0
+        single = ranges(first[spelled], length[spelled])
+        starts.append(single)
+        sizes.append(np.ones(len(single), np.int64))
+        pieces.append(self._pieces.byte_ids[data[single]])
+        return np.concatenate(starts), np.concatenate(sizes), np.concatenate(pieces)
+
+    def add(self, keys: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> None:
+        """The forward pass for new words, whose bytes stand in ``data`` one after another."""
+        ends = np.cumsum(sizes)
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        start, length, piece = self._arcs(data, ends[word])
+        # A word has one node more than bytes.
+        source = start + word[start]
+        target = source + length
+        depth = target - (ends - sizes)[word[start]] - word[start]
+        weight = -self._sharpness * np.log(np.where(np.isin(piece, self._pieces.byte_ids), len(self._pieces.bytes), piece + 1.0))
+
+        order = np.lexsort((target, depth))
+        source, target, weight, piece, length = (x[order] for x in (source, target, weight, piece, length))
+        new = np.flatnonzero(np.diff(target, prepend=-1))
+        group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(target))))
+        log_sum = np.zeros(len(data) + len(sizes))
+        steps = np.searchsorted(depth[order], np.arange(1, int(sizes.max()) + 2))
+        groups = np.searchsorted(new, steps)
+        for a, b, g, h in zip(steps[:-1], steps[1:], groups[:-1], groups[1:], strict=True):
+            if a < b:
+                weight[a:b] += log_sum[source[a:b]]
+                top = np.maximum.reduceat(weight[a:b], new[g:h] - a)
+                log_sum[target[new[g:h]]] = top + np.log(np.add.reduceat(np.exp(weight[a:b] - top[group[a:b] - g]), new[g:h] - a))
+
+        # Into each node, the likeliest arc comes first.
+        share = np.exp(weight - log_sum[target])
+        order = np.lexsort((-share, target))
+        target, done = target[order], np.cumsum(share[order])
+        new = np.flatnonzero(np.diff(target, prepend=-1))
+        counts = np.diff(np.append(new, len(target)))
+        done -= np.repeat(done[new] - share[order][new], counts)
+        done[new + counts - 1] = 1.0
+        heads = np.zeros(len(data) + len(sizes), dtype=np.int32)
+        heads[target[new]] = new + len(self.reach)
+        self.heads = np.concatenate([self.heads, heads])
+        self.reach = np.concatenate([self.reach, done.astype(np.float32)])
+        self.back = np.concatenate([self.back, length[order].astype(np.uint8)])
+        self.piece = np.concatenate([self.piece, piece[order]])
+        nodes = np.concatenate([self.nodes, self._used + ends + np.arange(len(sizes))])
+        self._used += len(data) + len(sizes)
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")
-        self.keys, self.nodes = keys[order], np.concatenate([self.nodes, np.array(nodes, np.int64)])[order]
-        self.reach = np.concatenate([self.reach, np.array(reach)])
-        self.source = np.concatenate([self.source, np.array(source, np.int64)])
-        self.piece = np.concatenate([self.piece, np.array(pieces, np.int32)])
+        self.keys, self.nodes = keys[order], nodes[order]
 
     def sample(self, word: np.ndarray, length: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw pieces for each word (its place among ``keys``): all ids, and how many for each word."""
@@ -130,11 +173,15 @@ class Lattices:
         node, first = last.copy(), last - length
         active, steps = np.arange(len(word)), []
         while len(active):
-            # 31 random bits: the sum with a node's number stays below the next node.
-            draw = (mix(seeds[active] + np.uint64(len(steps) + 1)) >> np.uint64(33)).astype(np.float64) / 2**31
-            arc = np.searchsorted(self.reach, node[active] + draw, side="right")
+            # 24 random bits are exact as 32-bit floats and stay below 1, which the last arc reaches.
+            draw = (mix(seeds[active] + np.uint64(len(steps) + 1)) >> np.uint64(40)).astype(np.float32) / np.float32(2**24)
+            arc = self.heads[node[active]]
+            later = np.flatnonzero(self.reach[arc] <= draw)
+            while len(later):
+                arc[later] += 1
+                later = later[self.reach[arc[later]] <= draw[later]]
             steps.append((active, self.piece[arc]))
-            node[active] = self.source[arc]
+            node[active] -= self.back[arc]
             active = active[node[active] > first[active]]
         counts = np.zeros(len(word), dtype=np.int64)
         for done, _ in steps:
@@ -155,8 +202,8 @@ def _sample_texts(texts: Texts, keys: np.ndarray, lattices: Lattices) -> tuple[n
     known, first, word = np.unique(Fingerprints(texts.data).of(starts, ends), return_index=True, return_inverse=True)
     new = lattices.missing(known)
     if new.any():
-        data = texts.data.tobytes()
-        lattices.add(known[new], [data[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+        begin, sizes = starts[first[new]], (ends - starts)[first[new]]
+        lattices.add(known[new], texts.data[ranges(begin, sizes)], sizes)
     bounds = np.searchsorted(starts, texts.offsets)
     owner = np.repeat(np.arange(texts.rows), np.diff(bounds))
     seeds = mix(keys[owner] + mix((starts - texts.offsets[owner]).astype(np.uint64)))
