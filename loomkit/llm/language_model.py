@@ -25,6 +25,7 @@ from loomkit.llm.textarrays import Fingerprints, grams, lower_ascii, owners, sli
 
 ORDER = 2
 BACKOFF = 0.4
+BLOCK_BYTES = 4 << 20
 _KEY_BYTES = 6
 """Bytes of a hash that are sent; the partition stands for the leading bits."""
 
@@ -32,7 +33,7 @@ _KEY_BYTES = 6
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for texts in slices(batch.column(1)):
+        for texts in slices(batch.column(1), BLOCK_BYTES):
             ends = pa.array([0, texts.rows], pa.int32())
             columns = [pa.ListArray.from_arrays(ends, x.slice(texts.first, texts.rows)) for x in batch.columns]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *columns], names=["block", "ids", "texts"])

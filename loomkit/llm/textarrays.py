@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Texts are worked on in slices of about this many bytes (one text at least)."""
 
 _SPACE = np.zeros(256, dtype=bool)

@@ -7,6 +7,7 @@ word and one call of the tokenizer per new word.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from loomkit.llm.textarrays import Fingerprints, slices, words
 
-KEEP_WORDS = 500_000
+KEEP_WORDS = 1_000_000
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -60,6 +61,8 @@ class WordTokenizer:
     """Encodes columns of text with the tokenizer file at ``path``, without special tokens."""
 
     def __init__(self, path: str):
+        # Spark runs one task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._table = WordTable(np.uint32)
 
@@ -72,10 +75,12 @@ class WordTokenizer:
             if new.any():
                 data = texts.data.tobytes()
                 spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)
-                encoded = self._tokenizer.encode_batch([data[a:b].decode("utf-8") for a, b in spans], add_special_tokens=False)
-                ids = [x.ids for x in encoded]
-                flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32)
-                self._table.add(keys[new], np.array([len(x) for x in ids], dtype=np.int64), flat)
+                new_words = [data[a:b].decode("utf-8") for a, b in spans]
+                ids = []
+                # The tokenizer's results are much larger than the ids, so only few are held at once.
+                for at in range(0, len(new_words), 4096):
+                    ids += [np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(new_words[at : at + 4096], add_special_tokens=False)]
+                self._table.add(keys[new], np.array([len(x) for x in ids], dtype=np.int64), np.concatenate(ids))
             place = np.searchsorted(self._table.keys, keys)[word]
             counts = self._table.counts[place]
             ids = self._table.values[ranges(self._table.starts[place], counts)]
