@@ -2,14 +2,13 @@
 
 Jobs that write intermediate or output data (stream checkpoints, round trips,
 exports) put it in a fresh folder under the session's ``spark.checkpoint.dir``,
-which on a cluster names shared storage. Only when that setting is absent, as
-in a plain local session, is a temporary folder chosen and recorded.
+which on a cluster names shared storage. Without that setting they use the folder
+chosen with ``setCheckpointDir``, else one under ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,11 +45,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "16
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a temporary one if unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The folder for intermediate data: the session's checkpoint folder, else one in the warehouse.
+
+    The setting itself is fixed when a session starts and is never changed here.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loomkit-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
