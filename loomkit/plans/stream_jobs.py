@@ -29,9 +29,10 @@ TAG_WINDOW = "60 seconds"
 TAG_SLIDE = "2 seconds"
 TOP_TAGS = 10
 
-# Arrival order is delivery order, so arrival-time windows need only a short
-# watermark delay; creation-time windows must wait for late posts.
-ARRIVAL_DELAY = "10 seconds"
+# Files may land out of order, and every delivered post counts. So arrival-time
+# windows stay open for as long as a stream may reasonably run, and are read from
+# the state at the end of a run. A shorter delay bounds the state but drops rows.
+ARRIVAL_DELAY = "3650 days"
 CREATION_DELAY = "10 minutes"
 
 

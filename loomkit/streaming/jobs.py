@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -154,13 +154,19 @@ def run_closed_windows(
     return query
 
 
+# A stream without any finished batch has no state; every other error is one.
+NO_BATCH_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_OFFSET_LOG_UNAVAILABLE")
+
+
 def open_window_counts(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
     """Counts of the windows still held in a windowed count's state."""
     empty = spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {key} string, cnt bigint")
     try:
         state = spark.read.format("statestore").load(checkpoint)
         state.schema
-    except Exception:
+    except PySparkException as error:
+        if error.getCondition() not in NO_BATCH_YET:
+            raise
         return empty
     return state.select(
         F.col("key.window.start").alias("window_start"),
@@ -332,7 +338,9 @@ def _open_panes(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFr
     try:
         state = spark.read.format("statestore").load(checkpoint)
         value_field = state.schema["value"].dataType.fieldNames()[0]
-    except Exception:
+    except PySparkException as error:
+        if error.getCondition() not in NO_BATCH_YET:
+            raise
         return None
     return state.select(
         F.col("key.window.start").alias("pane_start"),
@@ -526,16 +534,13 @@ def custom_state_counts(
 ) -> StreamingQuery:
     """Per-word state kept by a user ``update(new_values, previous) -> state``.
 
-    Only words with new occurrences in a batch are visited. The new values
-    of a word arrive in chunks; ``update`` is applied chunk by chunk, each
-    time to the state returned by the previous call, so a hot word never
-    needs all its values in memory at once.
+    Only words with new occurrences in a batch are visited, and ``update`` is
+    called once for each, with a one for every new occurrence in the batch.
     """
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = int(state.get[0]) if state.exists else None
-        for chunk in chunks:
-            current = update(chunk["one"], current)
+        previous = int(state.get[0]) if state.exists else None
+        current = update(pd.concat([chunk["one"] for chunk in chunks], ignore_index=True), previous)
         state.update((int(current),))
         yield pd.DataFrame({"word": [key[0]], "cnt": [int(current)]})
 

@@ -8,6 +8,8 @@ the same columns).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,22 +23,19 @@ def file_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """A streaming DataFrame over the files of ``folder`` matching ``pattern``.
+    """A streaming DataFrame over the files or tables of ``folder`` matching ``pattern``.
 
-    Without a ``schema`` the schema is taken from the matching files' footers
+    A table may be one file or a folder of part files. Without a ``schema`` the schema is taken from the matching files' footers
     by a batch read, so later files must share it.
     """
+    # With a wildcard, Spark lists the files inside a matching folder as well.
+    path = os.path.join(folder, pattern.rstrip("*") + "*") if pattern else folder
     if schema is None:
-        batch = spark.read.format(fmt)
-        if pattern:
-            batch = batch.option("pathGlobFilter", pattern)
-        schema = batch.load(folder).schema
+        schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def line_stream(
