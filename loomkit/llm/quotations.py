@@ -58,15 +58,21 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _threads(links: DataFrame) -> DataFrame:
-    """For links (conv, turn, reply_to): ``thread``, where each chain of replies begins."""
-    found = stored(links.select("conv", "turn", F.col("reply_to").alias("thread")), "threads")
-    while True:
-        # Each step follows twice as many replies as the last one.
-        further = found.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("earlier"))
-        moved = stored(found.join(further, ["conv", "thread"], "left"), "threads")
-        found = moved.select("conv", "turn", F.coalesce("earlier", "thread").alias("thread"))
-        if moved.where("earlier is not null").isEmpty():
-            return found
+    """For links (conv, turn, reply_to): ``thread``, where each chain of replies begins.
+
+    Each step follows twice as many replies as the last one. A message whose thread
+    is found takes no further part, so a thread with many replies is looked up once.
+    """
+    replies = links.select("conv", F.col("turn").alias("thread"), F.lit(False).alias("begins"))
+    found = links.select("conv", "turn", F.col("reply_to").alias("thread")).join(replies, ["conv", "thread"], "left")
+    found = stored(found.select("conv", "turn", "thread", F.coalesce("begins", F.lit(True)).alias("begins")), "threads")
+    settled = found.where("begins")
+    while not (moving := found.where("not begins")).isEmpty():
+        further = settled.unionByName(moving).select("conv", F.col("turn").alias("thread"), F.col("thread").alias("earlier"), "begins")
+        found = moving.select("conv", "turn", "thread").join(further, ["conv", "thread"])
+        found = stored(found.select("conv", "turn", F.col("earlier").alias("thread"), "begins"), "threads")
+        settled = settled.unionByName(found.where("begins"))
+    return settled.select("conv", "turn", "thread")
 
 
 def order_by_replies(
