@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm.storage import row_keys, stored, without
@@ -110,12 +110,6 @@ def _linked(percent: int):
     return linked
 
 
-def _centrality(k: int) -> Column:
-    """Orders a bucket's classes: those that meet most others first, for each ``k`` a little differently."""
-    swing = F.pmod(F.xxhash64("same", F.lit(k)), F.lit(1000)) * (k / PIVOTS / 1000)
-    return F.struct(F.col("weight") * (1 + swing), F.col("same").alias("pivot"), F.col("size").alias("pivot_size"))
-
-
 def components(links: DataFrame) -> DataFrame:
     """For pairs (``same``, ``pivot``): each node and ``root``, the smallest node it is connected with."""
     both = links.select(F.col("same").alias("node"), F.col("pivot").alias("other"))
@@ -173,8 +167,10 @@ def find_near_duplicates(
     buckets = stored(keys.join(shared, "key"), "near-buckets")
     weights = buckets.groupBy("same").agg(F.sum("n").alias("weight"))
     buckets = stored(buckets.drop("n").join(weights, "same"), "near-buckets")
-    pivots = buckets.groupBy("key").agg(*(F.max(_centrality(k)).alias(f"p{k}") for k in range(PIVOTS)))
-    pivots = pivots.select("key", F.inline(F.array_distinct(F.array(*(F.struct(f"p{k}.pivot", f"p{k}.pivot_size") for k in range(PIVOTS))))))
+    # A bucket of up to one class more than there are pivots is compared completely.
+    central = Window.partitionBy("key").orderBy(F.desc("weight"), "same")
+    pivots = buckets.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= PIVOTS)
+    pivots = pivots.select("key", F.col("same").alias("pivot"), F.col("size").alias("pivot_size"))
     # Sets of too different sizes cannot be similar, whatever they hold.
     alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
     pairs = buckets.join(pivots, "key").where((F.col("same") != F.col("pivot")) & alike)
