@@ -7,7 +7,7 @@ which may be NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,18 @@ def reduce_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.fold_by_subtraction(df, "series", "v", "reading_id")
 
 
+def absolute_difference(a: int, b: int) -> int:
+    return abs(a - b)
+
+
+def reduce_ordered_custom(
+    spark: SparkSession, folder: str, function: Callable[[int, int], int] = absolute_difference
+) -> DataFrame:
+    """Each series' readings reduced by a user function in ``reading_id`` order."""
+    df = _readings(spark, folder, "series", "reading_id", "v").withColumn("v", F.col("v").cast("bigint"))
+    return keyed.reduce_ordered(df, "series", "v", "reading_id", function, "bigint")
+
+
 def aggregate_two_level(spark: SparkSession, folder: str, zero: int = ZERO) -> DataFrame:
     """``zero`` plus the per-batch maxima, each batch starting from ``zero``."""
     return buckets.max_then_sum(_readings(spark, folder, "batch_no", "v"), "batch_no", "v", zero)

@@ -510,9 +510,12 @@ def seeded_running_counts(
     ``latest_by_key``).
     """
     seed_dir = checkpoint.rstrip("/") + "-seed"
-    # "ignore" writes only when the folder is absent: a restart keeps the first seed.
-    seed.select(F.col("word").cast("string"), F.col("n").cast("bigint")).write.mode("ignore").parquet(seed_dir)
-    seed_stream = spark.readStream.schema("word string, n bigint").parquet(seed_dir)
+    schema = "word string, n bigint"
+    # As one file the seed is there whole or not at all, also after an interrupted first start.
+    if not path_exists(spark, seed_dir) or spark.read.schema(schema).parquet(seed_dir).isEmpty():
+        counts = seed.select(F.col("word").cast("string"), F.col("n").cast("bigint"))
+        counts.coalesce(1).write.mode("append").parquet(seed_dir)
+    seed_stream = spark.readStream.schema(schema).parquet(seed_dir)
     words = word_occurrences(posts).select("word", F.lit(1).cast("bigint").alias("n"))
     counts = words.unionByName(seed_stream).groupBy("word").agg(F.sum("n").alias("cnt"))
     if mode not in ("complete", "update"):
