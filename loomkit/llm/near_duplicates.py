@@ -5,11 +5,12 @@ for each. Here a table's key pairs one band of a first collection with one band
 of a second, so 6 + 9 bands from 24 minhashes give 54 tables.
 
 Texts with the same set of shingles form a class, which enters the tables once.
-In a bucket, every class is compared with a few pivots, never with all others.
-Pivots are the classes that meet most others in all tables. Copies that were
-changed independently lie around their common origin, so two that are similar to
-each other are also similar to the one closest to it. Every link is confirmed on the complete sets, and the smallest
-id of a connected component names the group.
+In a bucket, every class is first compared with a few pivots: those that meet most
+others in all tables. Copies that were changed independently lie around their common
+origin, so pivots connect nearly all that belongs together. What they leave apart in
+large buckets is then compared by sketches, which rule out a pair only if its sets
+cannot be similar. Every link is confirmed on the complete sets, and the smallest id
+of a connected component names the group.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ FIRST_BANDS, FIRST_ROWS = 6, 1
 SECOND_BANDS, SECOND_ROWS = 9, 2
 """At similarity 0.8 a pair shares no table with a probability of 0.00016."""
 PIVOTS = 8
+SKETCH_BITS = 1024
+BLOCK = 2048
+"""A large bucket is compared in blocks of about this many classes, each a task's work of its own."""
 
 _HASHES = FIRST_BANDS * FIRST_ROWS + SECOND_BANDS * SECOND_ROWS
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,10 +62,23 @@ def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(place[new], np.arange(texts.rows + 1))
 
 
+def sketches(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set a row of ``SKETCH_BITS`` bits, as 64-bit words, with one bit set by each value."""
+    bits = np.zeros((len(bounds) - 1, SKETCH_BITS), dtype=bool)
+    bits[owners(bounds), (value % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """The rows of equally wide matrices as one column of arrays."""
+    matrix = np.concatenate(rows)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]), pa.array(matrix.ravel()))
+
+
 def _signatures(n: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, hashes = [], [], []
+            sizes, classes, hashes, drawn = [], [], [], []
             for texts in slices(batch.column(batch.num_columns - 1)):
                 value, bounds = shingle_sets(texts, n)
                 size, filled = np.diff(bounds), np.flatnonzero(np.diff(bounds))
@@ -74,11 +91,10 @@ def _signatures(n: int):
                 sizes.append(size)
                 classes.append(same.view(np.int64))
                 hashes.append(least.view(np.int64))
+                drawn.append(sketches(value, bounds))
             if sizes:
-                flat = pa.array(np.concatenate(hashes).ravel())
-                rows = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * _HASHES)
-                columns = [pa.array(np.concatenate(sizes).astype(np.int64)), pa.array(np.concatenate(classes)), pa.ListArray.from_arrays(rows, flat)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], "n_shingles", "same", "hashes"])
+                columns = [pa.array(np.concatenate(sizes).astype(np.int64)), pa.array(np.concatenate(classes)), _lists(hashes), _lists(drawn)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], "n_shingles", "same", "hashes", "sketch"])
 
     return sign
 
@@ -110,6 +126,33 @@ def _linked(percent: int):
     return linked
 
 
+def _unconnected(buckets: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs in buckets with more classes than pivots reach that are not connected and may be similar.
+
+    Most classes of a large bucket are connected already. Only the others are
+    compared with the rest of the bucket. Each bit that one sketch alone has stands
+    for a shingle that its set alone has, which bounds what both can share.
+    """
+    large = buckets.where(F.col("n") > PIVOTS + 1).select("key", "same", "n")
+    large = large.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
+    main = large.groupBy("key", "root").agg(F.count("*").alias("members")).groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
+    words = range(SKETCH_BITS // 64)
+    unseen = F.col("size") - sum((F.bit_count(F.col("sketch")[i]) for i in words), F.lit(0))
+    drawn = classes.select("same", "size", unseen.alias("unseen"), *(F.col("sketch")[i].alias(f"bits_{i}") for i in words))
+    large = stored(large.join(main, "key").join(drawn, "same"), "near-large")
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = large.withColumn("block", F.pmod(F.hash("same"), blocks)).alias("x")
+    apart = large.where("root != main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("y")
+    x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
+    shared = sum((F.bit_count(x(f"bits_{i}").bitwiseAND(y(f"bits_{i}"))) for i in words), F.least(x("unseen"), y("unseen")))
+    once = (x("root") == x("main")) | (x("same") < y("same"))
+    alike = 100 * F.least(x("size"), y("size")) >= percent * F.greatest(x("size"), y("size"))
+    may_link = (100 + percent) * shared >= percent * (x("size") + y("size"))
+    met = (x("key") == y("key")) & (x("block") == y("block")) & (x("root") != y("root")) & once & alike & may_link
+    return members.join(apart, met).select(F.least(x("same"), y("same")).alias("same"), F.greatest(x("same"), y("same")).alias("pivot")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """For pairs (``same``, ``pivot``): each node and ``root``, the smallest node it is connected with."""
     both = links.select(F.col("same").alias("node"), F.col("pivot").alias("other"))
@@ -148,11 +191,11 @@ def find_near_duplicates(
     """
     kind = documents.schema[id_col].dataType.simpleString()
     given = documents.select(F.col(id_col).alias("doc_id"), *row_keys(id_col, text_col), F.col(text_col).alias("text"))
-    signed = f"doc_id {kind}, row_id string, row_text string, n_shingles long, same long, hashes array<long>"
+    signed = f"doc_id {kind}, row_id string, row_text string, n_shingles long, same long, hashes array<long>, sketch array<long>"
     rows = stored(given.mapInArrow(_signatures(shingle_words), signed), "signatures")
 
     filled = rows.where("n_shingles > 0")
-    classes = filled.groupBy("same").agg(F.first("n_shingles").cast("int").alias("size"), F.first("hashes").alias("hashes"), F.min(F.struct("row_id", "row_text")).alias("row"))
+    classes = filled.groupBy("same").agg(F.first("n_shingles").cast("int").alias("size"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch"), F.min(F.struct("row_id", "row_text")).alias("row"))
     first = [F.col("hashes")[i] for i in range(FIRST_BANDS * FIRST_ROWS)]
     second = [F.col("hashes")[len(first) + i] for i in range(SECOND_BANDS * SECOND_ROWS)]
     tables = F.array(
@@ -166,8 +209,8 @@ def find_near_duplicates(
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(keys.join(shared, "key"), "near-buckets")
     weights = buckets.groupBy("same").agg(F.sum("n").alias("weight"))
-    buckets = stored(buckets.drop("n").join(weights, "same"), "near-buckets")
-    # A bucket of up to one class more than there are pivots is compared completely.
+    buckets = stored(buckets.join(weights, "same"), "near-buckets")
+    # This compares a bucket of up to one class more than there are pivots completely.
     central = Window.partitionBy("key").orderBy(F.desc("weight"), "same")
     pivots = buckets.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= PIVOTS)
     pivots = pivots.select("key", F.col("same").alias("pivot"), F.col("size").alias("pivot_size"))
@@ -175,16 +218,21 @@ def find_near_duplicates(
     alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
     pairs = buckets.join(pivots, "key").where((F.col("same") != F.col("pivot")) & alike)
     pairs = pairs.select(F.least("same", "pivot").alias("same"), F.greatest("same", "pivot").alias("pivot"))
-    pairs = stored(pairs.distinct(), "near-pairs")
-
-    # One text stands for each class that is in a pair.
-    wanted = pairs.select("same").union(pairs.select("pivot")).distinct()
-    chosen = classes.select("same", "row.*").join(wanted, "same")
-    texts = given.select("row_id", "row_text", "text").join(chosen, ["row_id", "row_text"]).select("same", "text")
-    sets = texts.mapInArrow(_sets(shingle_words), "same long, shingles binary").groupBy("same").agg(F.first("shingles").alias("shingles"))
-    sets = stored(sets, "shingles")
-    compared = pairs.join(sets, "same").join(sets.select(F.col("same").alias("pivot"), F.col("shingles").alias("other_shingles")), "pivot")
-    roots = components(compared.mapInPandas(_linked(percent), "same long, pivot long"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "near-pairs")
+        # One text stands for each class that is in a pair.
+        wanted = pairs.select("same").union(pairs.select("pivot")).distinct()
+        chosen = classes.select("same", "row.*").join(wanted, "same")
+        texts = given.select("row_id", "row_text", "text").join(chosen, ["row_id", "row_text"]).select("same", "text")
+        sets = texts.mapInArrow(_sets(shingle_words), "same long, shingles binary").groupBy("same").agg(F.first("shingles").alias("shingles"))
+        sets = stored(sets, "shingles")
+        compared = pairs.join(sets, "same").join(sets.select(F.col("same").alias("pivot"), F.col("shingles").alias("other_shingles")), "pivot")
+        return stored(compared.mapInPandas(_linked(percent), "same long, pivot long"), "near-links")
+
+    links = confirmed(pairs.distinct())
+    more = confirmed(_unconnected(buckets, classes, components(links), percent))
+    roots = components(links.union(more))
 
     ids = filled.groupBy("same").agg(F.min("doc_id").alias("least"))
     rooted = ids.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))

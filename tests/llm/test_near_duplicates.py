@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from loomkit.llm import near_duplicates
 from loomkit.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
 SPACE = "\x20\t\n\x0b\x0c\r"
@@ -66,6 +67,20 @@ def test_groups_match_brute_force(spark):
     assert ordered(left.select("doc_id", "text").collect()) == ordered(kept)
 
 
+def test_links_that_no_pivot_sees(spark, monkeypatch):
+    """With one pivot a bucket, most links between classes are left to the sketches."""
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng = random.Random(5)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for _ in range(60):
+        family = [f"f{rng.randrange(9**6)}" if rng.random() < 0.05 else w for w in base]
+        for _ in range(3):
+            rows.append((len(rows), " ".join(f"x{rng.randrange(9**6)}" if rng.random() < 0.015 else w for w in family)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert ordered(find_near_duplicates(df, 4).select(COLUMNS).collect()) == ordered(brute_force(rows, 4))
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
