@@ -17,6 +17,10 @@ from tokenizers import Tokenizer
 from loomkit.llm.textarrays import Fingerprints, slices, words
 
 KEEP_WORDS = 1_000_000
+JOINED_WORDS = 64
+"""So many new words go to the tokenizer as one text, which costs less than one text for each."""
+SEPARATORS = "~^|\\@"
+"""Characters that can stand between joined words; normalizing makes none of them from another character."""
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -65,6 +69,32 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._table = WordTable(np.uint32)
+        self._separators = [(c, ids[0]) for c in SEPARATORS if len(ids := self._ids([c])[0]) == 1]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all in order."""
+        counts, values = [], []
+        # The tokenizer's results are much larger than the ids, so only few are held at once.
+        for at in range(0, len(new), 4096):
+            texts, marks = [], []
+            for first in range(at, min(at + 4096, len(new)), JOINED_WORDS):
+                group = new[first : min(first + JOINED_WORDS, at + 4096)]
+                text = " ".join(group)
+                free = next((x for x in self._separators if x[0] not in text), None)
+                if free:
+                    texts.append(f" {free[0]} ".join([*group, ""]))
+                    marks.append(free[1])
+                else:
+                    texts += group
+                    marks += [None] * len(group)
+            for ids, mark in zip(self._ids(texts), marks, strict=True):
+                ends = np.flatnonzero(ids == mark) if mark is not None else np.array([len(ids)])
+                counts.append(np.diff(ends, prepend=-1) - 1 if mark is not None else ends)
+                values.append(np.delete(ids, ends) if mark is not None else ids)
+        return np.concatenate(counts), np.concatenate(values)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each slice: its first row, all ids, and where the ids of each text begin."""
@@ -76,11 +106,7 @@ class WordTokenizer:
                 data = texts.data.tobytes()
                 spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)
                 new_words = [data[a:b].decode("utf-8") for a, b in spans]
-                ids = []
-                # The tokenizer's results are much larger than the ids, so only few are held at once.
-                for at in range(0, len(new_words), 4096):
-                    ids += [np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(new_words[at : at + 4096], add_special_tokens=False)]
-                self._table.add(keys[new], np.array([len(x) for x in ids], dtype=np.int64), np.concatenate(ids))
+                self._table.add(keys[new], *self._encode_words(new_words))
             place = np.searchsorted(self._table.keys, keys)[word]
             counts = self._table.counts[place]
             ids = self._table.values[ranges(self._table.starts[place], counts)]

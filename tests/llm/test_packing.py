@@ -53,7 +53,7 @@ def test_plan_is_best_fit_decreasing(case):
 
 
 def test_documents_fill_sequences_without_gaps(spark):
-    texts = [None, "", "a", "Hello  World's\n\tend", "x<|endoftext|>y", "  no break ́mark ΟΔΟΣ", "word " * 9000, "a", "a"]
+    texts = [None, "", "a", "Hello  World's\n\tend", "x<|endoftext|>y", "  no break ́mark ΟΔΟΣ", "word " * 9000, "a", "a", "~ tilde~ ^|", "all ~^|\\@ of @them"]
     rows = [(i if i else None, text, "extra", 7) for i, text in enumerate(texts)] + [(4, texts[4], "extra", 7)]
     df = spark.createDataFrame(rows, "doc_id long, text string, length string, part int").repartition(3)
     got = pack_documents(df, capacity=4096).toPandas()
