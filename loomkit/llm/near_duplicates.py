@@ -126,6 +126,12 @@ def _linked(percent: int):
     return linked
 
 
+def _followed(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``df`` with each node in ``column`` replaced by its root; one without links is its own."""
+    found = roots.select(F.col("node").alias(column), F.col("root").alias("_followed"))
+    return df.join(found, column, "left").withColumn(column, F.coalesce("_followed", column)).drop("_followed")
+
+
 def _unconnected(buckets: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs in buckets with more classes than pivots reach that are not connected and may be similar.
 
@@ -134,7 +140,7 @@ def _unconnected(buckets: DataFrame, classes: DataFrame, roots: DataFrame, perce
     for a shingle that its set alone has, which bounds what both can share.
     """
     large = buckets.where(F.col("n") > PIVOTS + 1).select("key", "same", "n")
-    large = large.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
+    large = _followed(large.withColumn("root", F.col("same")), "root", roots)
     main = large.groupBy("key", "root").agg(F.count("*").alias("members")).groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
     words = range(SKETCH_BITS // 64)
     unseen = F.col("size") - sum((F.bit_count(F.col("sketch")[i]) for i in words), F.lit(0))
@@ -196,6 +202,7 @@ def find_near_duplicates(
 
     filled = rows.where("n_shingles > 0")
     classes = filled.groupBy("same").agg(F.first("n_shingles").cast("int").alias("size"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch"), F.min(F.struct("row_id", "row_text")).alias("row"))
+    classes = stored(classes, "near-classes")
     first = [F.col("hashes")[i] for i in range(FIRST_BANDS * FIRST_ROWS)]
     second = [F.col("hashes")[len(first) + i] for i in range(SECOND_BANDS * SECOND_ROWS)]
     tables = F.array(
@@ -228,14 +235,14 @@ def find_near_duplicates(
         sets = texts.mapInArrow(_sets(shingle_words), "same long, shingles binary").groupBy("same").agg(F.first("shingles").alias("shingles"))
         sets = stored(sets, "shingles")
         compared = pairs.join(sets, "same").join(sets.select(F.col("same").alias("pivot"), F.col("shingles").alias("other_shingles")), "pivot")
-        return stored(compared.mapInPandas(_linked(percent), "same long, pivot long"), "near-links")
+        return compared.mapInPandas(_linked(percent), "same long, pivot long")
 
-    links = confirmed(pairs.distinct())
-    more = confirmed(_unconnected(buckets, classes, components(links), percent))
-    roots = components(links.union(more))
+    roots = components(confirmed(pairs.distinct()))
+    more = confirmed(_unconnected(buckets, classes, roots, percent))
+    joined = components(_followed(_followed(more, "same", roots), "pivot", roots))
 
     ids = filled.groupBy("same").agg(F.min("doc_id").alias("least"))
-    rooted = ids.join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
+    rooted = _followed(_followed(ids.withColumn("root", F.col("same")), "root", roots), "root", joined)
     groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("same", "component_id")
     found = filled.join(groups, "same").unionByName(rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
