@@ -28,8 +28,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without long passages that occur elsewhere."""
-    return cut_repeated_passages(docs)
+    """The documents without passages of over 50 words, or of 400 bytes, that occur elsewhere."""
+    return cut_repeated_passages(docs, min_words=51)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,12 +101,13 @@ def _power_tables(seed: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Fingerprints:
-    """Fingerprints of any substrings of ``data``."""
+    """Fingerprints of any substrings of ``data``: bytes, or 64-bit values such as words' fingerprints."""
 
     def __init__(self, data: np.ndarray, seed: int = 0):
         powers, self._inverse = _power_tables(seed, len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_byte_values(seed)[data] * powers[: len(data)], out=self._sums[1:])
+        values = data if data.dtype == np.uint64 else _byte_values(seed)[data]
+        np.cumsum(values * powers[: len(data)], out=self._sums[1:])
 
     def runs(self, length: int) -> np.ndarray:
         """A value for every substring of ``length`` bytes, in order; comparable only with each other."""

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from loomkit.llm.repeated_passages import LENGTH, cut_repeated_passages, remove_repeated_passages
+from loomkit.llm.repeated_passages import LENGTH, Passage, cut_repeated_passages, remove_repeated_passages, repeated_ranges
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -58,6 +58,28 @@ def test_passages_match_brute_force(spark):
     assert all(x.n_chars in (-1, len(x.text or "")) for x in got)
 
 
+def test_runs_of_words_match_brute_force(spark):
+    rng = random.Random(6)
+    prose = lambda n: [rng.choice("abcdefghé") * rng.randrange(1, 3) + str(rng.randrange(10)) for _ in range(n)]
+    shared = [prose(n) for n in (50, 51, 52, 77, 300)]
+    texts = [None, "", " ", " ".join(prose(51)), "x " * 51, "x " * 52]
+    for i in range(60):
+        passage = shared[i % 5]
+        start = rng.randrange(3) if i > 20 else 0
+        parts = [*prose(rng.choice([0, 1, 40])), *passage[start:], *prose(rng.choice([0, 2, 200]))]
+        texts.append("".join(w + rng.choice([" ", "  ", "\n"]) for w in parts))
+    words = [(t or "").split() for t in texts]
+    runs = Counter(tuple(w[i : i + 51]) for w in words for i in range(len(w) - 50))
+    left = []
+    for w in words:
+        gone = {i + k for i in range(len(w) - 50) if runs[tuple(w[i : i + 51])] > 1 for k in range(51)}
+        left.append([x for i, x in enumerate(w) if i not in gone])
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ranges = repeated_ranges(df.select(df.doc_id.alias("doc"), "text"), Passage(51, in_words=True)).collect()
+    gone = {(x.doc, i) for x in ranges for i in range(x.start, x.end)}
+    assert [[x for i, x in enumerate(w) if (doc, i) not in gone] for doc, w in enumerate(words)] == left
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
