@@ -3,9 +3,10 @@
 Every document gets counts from its whole text. Fixed limits drop texts that are
 very short or mostly repeat themselves. The others become a vector of transformed
 statistics, and each language and source gets a minimum-covariance-determinant
-estimate of centre and spread: start from medians, then again and again take the
-closest part of the group and estimate anew. Outliers cannot pull such an
-estimate towards themselves. A document too far from its group (Mahalanobis
+estimate of centre and spread: start from where half of the values lie closest
+together, then again and again take the closest half of the group and estimate
+anew. Outliers cannot pull such an estimate towards themselves while they are less
+than half of the group. A document too far from its group (Mahalanobis
 distance) is rejected.
 
 All estimates are sums over the whole group that tasks add up first, so a source
@@ -27,8 +28,8 @@ from loomkit.llm.textarrays import Fingerprints, Texts, grams, mix, owners, slic
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-CORE_SHARE = 0.75
-CORE_SCALE = 1.36
+CORE_SHARE = 0.5
+CORE_SCALE = 1.79
 """Spread of six normal variables over the spread of the closest ``CORE_SHARE`` of their rows."""
 STEPS = 6
 MIN_GROUP = 60
@@ -37,6 +38,7 @@ SPREAD_FLOOR = 0.05
 """Least standard deviation, as most statistics are constant in clean text."""
 MAX_DISTANCE = 8.0
 SALTS = 64
+_STEPS_IN_HALF = 10
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 _CLASSES = np.zeros((3, 256), dtype=bool)
@@ -157,12 +159,16 @@ def _measured(rows: DataFrame, estimate: DataFrame) -> DataFrame:
 
 def _robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant centre and inverse covariance of every ``kind``."""
-    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(_DIMS)]
-    # From quartiles to variance, as for a normal variable.
-    variance = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2.0)) + SPREAD_FLOOR**2 for i in range(_DIMS)]
-    start = rows.groupBy("kind").agg(*quartiles).select(
+    shares = [k / (2 * _STEPS_IN_HALF) for k in range(2 * _STEPS_IN_HALF + 1)]
+    quantiles = [F.percentile_approx(f"x{i}", shares, 1000).alias(f"q{i}") for i in range(_DIMS)]
+    # The shortest range that holds half of the values: its width, then where it begins.
+    halves = [F.array_min(F.array(*(F.struct(F.col(f"q{i}")[k + _STEPS_IN_HALF] - F.col(f"q{i}")[k], F.col(f"q{i}")[k]) for k in range(_STEPS_IN_HALF + 1)))) for i in range(_DIMS)]
+    width, low = ([half[f"col{k}"] for half in halves] for k in (1, 2))
+    # From that width to variance, as for a normal variable.
+    variance = [F.pow(x / 1.349, F.lit(2.0)) + SPREAD_FLOOR**2 for x in width]
+    start = rows.groupBy("kind").agg(*quantiles).select(
         "kind",
-        F.array(*(F.col(f"q{i}")[1] for i in range(_DIMS))).alias("centre"),
+        F.array(*(a + x / 2 for a, x in zip(low, width, strict=True))).alias("centre"),
         F.array(*(1 / variance[i] if i == j else F.lit(0.0) for i in range(_DIMS) for j in range(_DIMS))).alias("inverse"),
     )
     estimate = stored(start, "quality-start")
