@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from loomkit.llm.jobs import PAGE_RULES
 from loomkit.llm.licence_texts import LICENCES
 from loomkit.llm.licences import find_licences
@@ -43,3 +45,15 @@ def test_licences_in_other_dress(spark):
     got = {x.doc_id: x.licence for x in find_licences(df).collect()}
     assert got == {i: licence for i, (_, licence) in enumerate([*texts, texts[0]])}
     assert find_licences(df.limit(0)).count() == 0
+
+
+def test_licences_as_published(spark):
+    whole = {x.name.removesuffix(".txt"): x.read_text(encoding="utf-8") for x in files("loomkit.llm").joinpath("licence_files").iterdir()}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    first = lambda name: next(x for licence, x in LICENCES if licence == name)
+    owner = "\n\nCopyright (c) 2020 A. Person\nAll rights reserved.\n\n"
+    texts = [*whole.items(), ("Apache-2.0", whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person"))]
+    texts += [("MIT", "The MIT License (MIT)" + owner + first("MIT")), ("ISC", "ISC License" + owner + first("ISC")), ("0BSD", "BSD Zero Clause License" + owner + first("0BSD"))]
+    texts += [(name, title + owner + body) for name, title in (("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License")) for body in (first(name), first(name).replace("1.", "*").replace("2.", "*").replace("3.", "*"))]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {x.doc_id: x.licence for x in find_licences(df).collect()} == {i: name for i, (name, _) in enumerate(texts)}
