@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loomkit.llm.storage import stored
 from loomkit.llm.textarrays import Fingerprints, grams, lower_ascii, owners, slices, words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
 _KEY_BYTES = 6

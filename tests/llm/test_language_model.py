@@ -15,7 +15,9 @@ from loomkit.llm.language_model import BACKOFF, score_documents
 def brute_force(texts: list[str | None], order: int) -> list[tuple]:
     found = [re.findall("[^\x20\t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
     runs = [Counter(tuple(w[i : i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1)) for w in found]
-    total = sum(runs, Counter())
+    total = Counter()
+    for own in runs:
+        total.update(own)
     size = sum(map(len, found))
     out = []
     for words, own in zip(found, runs, strict=True):
@@ -47,6 +49,6 @@ def test_empty_table(spark):
 def test_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     got = score_documents(docs).collect()
-    expected = brute_force([x.text for x in docs.select("text").collect()], 2)
+    expected = brute_force([x.text for x in docs.select("text").collect()], 3)
     assert [x for x, _ in expected] == sorted(x.n_words for x in got)
     assert sum(x.log_score for x in got) == pytest.approx(sum(x for _, x in expected), rel=1e-6)
