@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from loomkit.session import work_dir
+
 
 @contextmanager
 def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
@@ -23,3 +25,14 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield cached
     finally:
         cached.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's checkpoint folder and read it back.
+
+    Later steps then neither compute it again nor depend on the executors that
+    did, and read only the columns they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ the cogroup gathers all NULL names into one group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomkit.operators import keyed
 from loomkit.sources.tables import read_table
@@ -45,3 +46,26 @@ def catalog_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     tags = read_table(spark, folder, "catalog_tags", "name", "category")
     quotes = read_table(spark, folder, "price_quotes", "name", "price")
     return keyed.cogroup(tags, quotes, "name", "category", "price", "categories", "prices")
+
+
+def current_prices(quotes: DataFrame) -> DataFrame:
+    """Per product name the price of its latest quote that has one; of several latest, the greatest ``quote_id`` decides."""
+    latest = F.max_by("price", F.struct("quoted_at", "quote_id")).alias("price")
+    return quotes.where("price IS NOT NULL AND name IS NOT NULL").groupBy("name").agg(latest)
+
+
+def category_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: its products, how many have a price, and the lowest, highest and mean current price.
+
+    A product is a name, and counts once in each category it appears in. NULL is a
+    category of its own. Prices are NULL where no product has one.
+    """
+    products = read_table(spark, folder, "catalog_tags", "name", "category").where("name IS NOT NULL").distinct()
+    prices = current_prices(read_table(spark, folder, "price_quotes", "quote_id", "name", "price", "quoted_at"))
+    return products.join(prices, "name", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.count("price").alias("n_priced"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("mean_price"),
+    )

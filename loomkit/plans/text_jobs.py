@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.operators import sketches, text
+from loomkit.operators import search, sketches, text
 from loomkit.operators.sampling import sample_rows
 from loomkit.session import work_dir
 from loomkit.sources import files
@@ -100,3 +100,13 @@ def folder_word_count(spark: SparkSession, text_folder: str, out: str | None = N
 def folder_header_skip_lines(spark: SparkSession, text_folder: str) -> DataFrame:
     """Lines of every file in a folder except each file's first line."""
     return files.drop_first_lines(files.read_text_lines(spark, text_folder, numbered=True))
+
+
+def text_search_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For each word the files that hold it, how often and in which line first; stored under ``out``.
+
+    ``operators.search.look_up`` finds single words in the stored index.
+    """
+    out = out or work_dir(spark, "search-index")
+    search.write_index(search.word_postings(read_table(spark, folder, "text_files", "path", "content")), out)
+    return search.read_index(spark, out)
