@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
-from loomkit.streaming import jobs
+from loomkit.streaming import archive, jobs
 from loomkit.streaming.sources import file_stream
 
 POSTS_PATTERN = "posts.parquet"
@@ -144,6 +144,17 @@ def stream_event_time_tag_count(
     )
 
 
+def stream_posts_archive(
+    spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+    pattern: str = POSTS_PATTERN, max_files: int | None = None,
+) -> DataFrame:
+    """All posts in a table stored by day of creation, each once however often and late it is delivered."""
+    out, checkpoint = _paths(spark, "stream-posts-archive", out, checkpoint)
+    posts = _posts_stream(spark, folder, pattern, max_files)
+    archive.archive_stream(posts, "post_id", "created_at", out, checkpoint)
+    return archive.read_archive(spark, out, posts.schema)
+
+
 def stream_running_word_count(
     spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
     pattern: str = POSTS_PATTERN, max_files: int | None = None, seed: DataFrame | None = None,
