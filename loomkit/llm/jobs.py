@@ -12,6 +12,7 @@ from loomkit.llm.packing import pack_documents
 from loomkit.llm.quality import judge_quality
 from loomkit.llm.repeated_passages import remove_repeated_passages
 from loomkit.llm.sampled_pieces import decode_pieces, sample_pieces
+from loomkit.llm.similarity_join import join_similar
 from loomkit.llm.url_filter import Rule, judge_urls
 from loomkit.llm.vector_search import top_inner_products
 from loomkit.sources.tables import read_table
@@ -57,6 +58,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"), shingle_words=4)
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by a similarity of 0.85 or more, by runs of four words."""
+    return join_similar(read_table(spark, folder, "documents", "doc_id", "text"), shingle_words=4, percent=85)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return remove_repeated_passages(read_table(spark, folder, "documents", "doc_id", "text"))

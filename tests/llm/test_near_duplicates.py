@@ -21,7 +21,7 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(found[i : i + n]) for i in range(max(1, len(found) - n + 1))) if found else frozenset()
 
 
-def brute_force(rows: list[tuple], n: int) -> list[tuple]:
+def brute_force(rows: list[tuple], n: int, percent: int = 80) -> list[tuple]:
     sets = [shingles(text, n) for _, text in rows]
     root = list(range(len(rows)))
 
@@ -37,7 +37,7 @@ def brute_force(rows: list[tuple], n: int) -> list[tuple]:
     pairs = {(i, j) for own in holders.values() for i in own for j in own if i < j}
     for i, j in pairs:
         both = len(sets[i] & sets[j])
-        if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+        if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
             root[find(i)] = find(j)
     least: dict = {}
     for i, (doc_id, _) in enumerate(rows):
