@@ -14,6 +14,10 @@ from loomkit.llm.storage import stored
 from loomkit.llm.textarrays import Fingerprints, Texts, grams, lower_ascii, mix, owners, slices, words
 
 
+MARKS = 1 << 20
+"""So many rows at most are sent to every task to tell which texts are needed again."""
+
+
 def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``n``-word shingles of each text, sorted, and where those of each text begin.
 
@@ -83,7 +87,10 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, documents: DataFrame, n:
     pairs = stored(pairs, "near-pairs")
     wanted = pairs.select("same").union(pairs.select("pivot")).distinct()
     chosen = classes.select("same", "row_id", "row_text").join(wanted, "same")
-    texts = documents.select("row_id", "row_text", "text").join(chosen, ["row_id", "row_text"]).select("same", "text")
+    # Most texts are in no pair. A small table of marks, of fixed size, keeps them out of the shuffle.
+    mark = F.pmod(F.xxhash64("row_id", "row_text"), F.lit(MARKS)).cast("int").alias("mark")
+    marked = documents.select("row_id", "row_text", "text", mark).join(F.broadcast(chosen.select(mark).distinct()), "mark", "left_semi")
+    texts = marked.join(chosen, ["row_id", "row_text"]).select("same", "text")
     sets = texts.mapInArrow(_sets(n), "same long, shingles binary").groupBy("same").agg(F.first("shingles").alias("shingles"))
     sets = stored(sets, "shingles")
     compared = pairs.join(sets, "same").join(sets.select(F.col("same").alias("pivot"), F.col("shingles").alias("other_shingles")), "pivot")

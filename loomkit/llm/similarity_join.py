@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -40,10 +41,10 @@ def _places(value: np.ndarray) -> np.ndarray:
     return (value >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def _count(n: int):
+def _counted(n: int):
     """One task's counts, in parts that are added up separately."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << TABLE_BITS, dtype=np.int64)
         for batch in batches:
             for texts in slices(batch.column(0)):
@@ -51,7 +52,7 @@ def _count(n: int):
         packed = [zlib.compress(part.tobytes(), 1) for part in np.split(total, _PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
 
-    return count
+    return counted
 
 
 def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,7 +65,7 @@ def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _commonness(documents: DataFrame, n: int) -> np.ndarray:
     """For each place in the table, how many (document, shingle) pairs fall there, over all documents."""
-    counts = documents.select("text").mapInArrow(_count(n), "part int, counts binary")
+    counts = documents.select("text").mapInArrow(_counted(n), "part int, counts binary")
     added = counts.repartition("part").mapInPandas(_add_up, "part int, counts binary").collect()
     table = np.zeros((_PARTS, (1 << TABLE_BITS) // _PARTS), dtype=np.int64)
     for row in added:
@@ -91,32 +92,29 @@ def _prefixes(n: int, percent: int, shared_table):
     return prefixes
 
 
-def _may_link(percent: int):
-    """Whether two groups that first meet in one shingle can share enough, by their sizes and its positions."""
+def _met(lists: DataFrame, others: DataFrame, percent: int, once: str) -> DataFrame:
+    """Pairs of groups that meet in a list, are not connected as a whole and can be similar.
+
+    What two sets share after their first common shingle is bounded by what each has left.
+    """
     x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
     most = F.least(x("size") - x("at"), y("size") - y("at"))
     alike = 100 * F.least(x("size"), y("size")) >= percent * F.greatest(x("size"), y("size"))
-    return alike & ((100 + percent) * most >= percent * (x("size") + y("size")))
-
+    apart = F.expr(f"x.token = y.token AND {once} AND (x.least != y.greatest OR y.least != x.greatest)")
+    met = lists.alias("x").join(others.alias("y"), apart & alike & ((100 + percent) * most >= percent * (x("size") + y("size"))))
+    return met.select(x("group").alias("group"), y("group").alias("other")).distinct()
 
-def _group_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs of groups that meet in a list; a group with several members also meets itself."""
-    once = F.expr("x.group < y.group OR (x.group = y.group AND x.members > 1)")
-    met = lists.alias("x").join(lists.alias("y"), F.expr("x.token = y.token") & once & _may_link(percent))
-    return met.select(F.col("x.group").alias("group"), F.col("y.group").alias("other")).distinct()
 
-
-def _pivot_pairs(lists: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each group with a few others of its lists, which are the same ones in all lists that hold them."""
+def _pivots(lists: DataFrame, turn: int) -> DataFrame:
+    """A few groups of each list, by an order that is the same in all lists."""
     order = Window.partitionBy("token").orderBy(F.xxhash64("group", F.lit(turn)), "group")
-    pivots = lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS)
-    met = lists.alias("x").join(pivots.alias("y"), F.expr("x.token = y.token") & _may_link(percent))
-    return met.select(F.col("x.group").alias("group"), F.col("y.group").alias("other")).distinct()
+    return lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS)
 
 
 def _expanded(pairs: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs of the groups' members that are not connected yet."""
-    both = pairs.join(members, "group").join(others.toDF("other", "pivot", "pivot_root"), "other").where("root != pivot_root")
+    others = others.select(F.col("group").alias("other"), F.col("same").alias("pivot"), F.col("root").alias("pivot_root"))
+    both = pairs.join(members, "group").join(others, "other").where("root != pivot_root")
     return both.select(F.least("same", "pivot").alias("same"), F.greatest("same", "pivot").alias("pivot")).distinct()
 
 
@@ -139,46 +137,49 @@ def join_similar(documents: DataFrame, shingle_words: int = 5, percent: int = 80
     signed = f"doc_id {kind}, row_id string, row_text string, n_shingles long, same long, prefix array<long>"
     rows = stored(given.mapInArrow(_prefixes(shingle_words, percent, table), signed), "prefixes")
 
-    filled = rows.where("n_shingles > 0")
+    filled = rows.where("n_shingles > 0").withColumn("group", F.xxhash64("n_shingles", "prefix"))
     row = F.min(F.struct("row_id", "row_text")).alias("row")
-    classes = filled.groupBy("same").agg(F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), row)
-    classes = stored(classes.select("same", "size", "row.*", F.xxhash64("size", "prefix").alias("group"), "prefix"), "prefix-classes")
-    groups = classes.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    postings = groups.select("group", "size", "members", F.posexplode("prefix").alias("at", "token"))
-    lengths = postings.groupBy("token").agg(F.sum("members").alias("n")).where("n > 1")
-    counted = Observation()
-    pairs_and_members = (F.sum(F.col("members") * (F.col("n") - 1)) / 2).alias("apart"), F.sum("members").alias("listed")
-    lists = stored(postings.join(lengths, "token").observe(counted, *pairs_and_members), "prefix-lists")
-    apart, listed = counted.get.get("apart") or 0, counted.get.get("listed") or 0
-
-    members = classes.select("group", "same", F.col("same").alias("root"))
-    links, before, turn = None, None, 0
-    while apart:
-        # Comparing all is also right when a round with pivots has not connected much.
-        complete = apart <= FEW_PARTNERS * listed or (before is not None and 2 * apart > before)
+    classes = filled.groupBy("same").agg(F.first("n_shingles").alias("size"), F.first("group").alias("group"), row)
+    classes = stored(classes.select("same", "size", "group", "row.*"), "prefix-classes")
+    groups = filled.groupBy("group").agg(F.first("prefix").alias("prefix"))
+    postings = groups.select("group", F.posexplode("prefix").alias("at", "token"))
+    shared = postings.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1").drop("n")
+    # The members of a group meet in a list of their own.
+    inside = classes.groupBy("group").count().where("count > 1").select("group", F.lit(0).alias("at"), F.col("group").alias("token"))
+    lists = stored(shared.unionByName(inside), "prefix-lists")
+
+    members = classes.select("group", "same", "size", F.col("same").alias("root"))
+    links, roots, before = None, None, None
+    for turn in count():
+        per_root = lists.join(members, "group").groupBy("token", "root").agg(F.count("*").alias("n"))
+        still = per_root.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("n * n > within")
+        totals = Observation()
+        still = still.observe(totals, F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"), F.sum("n").alias("listed"))
+        still = stored(still, "near-open")
+        apart = totals.get.get("pairs") or 0
+        if not apart:
+            break
+        # All are compared if that is little work, or if pivots no longer connect much.
+        complete = apart <= FEW_PARTNERS * totals.get["listed"] or (before is not None and 2 * apart > before)
+        before = apart
+        ends = members.groupBy("group").agg(F.first("size").alias("size"), F.min("root").alias("least"), F.max("root").alias("greatest"))
+        here = lists.join(still.select("token"), "token").join(ends, "group")
         if complete:
-            pairs = _expanded(_group_pairs(lists, percent), members, members)
+            pairs = _expanded(_met(here, here, percent, "x.group <= y.group"), members, members)
         else:
-            one = members.groupBy("group").agg(F.min_by("same", "same").alias("same"), F.min_by("root", "same").alias("root"))
-            pairs = _expanded(_pivot_pairs(lists, percent, turn), members, one)
+            one = members.groupBy("group").agg(F.min("same").alias("same"), F.min_by("root", "same").alias("root"))
+            pairs = _expanded(_met(here, _pivots(here, turn), percent, "true"), members, one)
         found = stored(similar_pairs(pairs, classes, given, shingle_words, percent), "near-links")
         links = found if links is None else links.union(found)
-        roots = stored(connected_components(links, "same", "pivot"), "near-roots")
+        roots = stored(connected_components(links, "same", "pivot").withColumnRenamed("node", "same"), "near-roots")
         if complete:
             break
-        joined = members.drop("root").join(roots.withColumnRenamed("node", "same"), "same", "left")
-        members = stored(joined.select("group", "same", F.coalesce("root", "same").alias("root")), "near-members")
-        per_root = lists.join(members, "group").groupBy("token", "root").agg(F.count("*").alias("n"))
-        still = per_root.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("n * n > within")
-        still = stored(still, "near-open")
-        before, turn = apart, turn + 1
-        apart, listed = still.agg(F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        lists = lists.drop("n").join(still.select("token", "n"), "token")
+        joined = members.drop("root").join(roots, "same", "left")
+        members = stored(joined.withColumn("root", F.coalesce("root", "same")), "near-members")
 
     named = filled.groupBy("same").agg(F.min("doc_id").alias("least")).withColumn("root", F.col("same"))
-    if links is not None:
-        named = named.drop("root").join(roots.withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
+    if roots is not None:
+        named = named.drop("root").join(roots, "same", "left").withColumn("root", F.coalesce("root", "same"))
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    placed = filled.join(named.join(names, "root").select("same", "component_id"), "same")
-    alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    return placed.unionByName(alone).select("doc_id", "n_shingles", "component_id")
+    placed = filled.join(named.join(names, "root").select("same", "component_id"), "same").select("doc_id", "n_shingles", "component_id")
+    return placed.union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
