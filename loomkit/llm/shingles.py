@@ -14,6 +14,8 @@ from loomkit.llm.storage import stored
 from loomkit.llm.textarrays import Fingerprints, Texts, grams, lower_ascii, mix, owners, slices, words
 
 
+PIECE = 1 << 19
+"""Texts are cut into shingles about this many bytes at a time, which bounds a task's memory."""
 MARKS = 1 << 20
 """So many rows at most are sent to every task to tell which texts are needed again."""
 
@@ -54,7 +56,7 @@ def set_names(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), PIECE):
                 value, bounds = shingle_sets(texts, n)
                 blobs = [value[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 keys = batch.column(0).slice(texts.first, texts.rows)
@@ -90,8 +92,10 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, documents: DataFrame, n:
     # Most texts are in no pair. A small table of marks, of fixed size, keeps them out of the shuffle.
     mark = F.pmod(F.xxhash64("row_id", "row_text"), F.lit(MARKS)).cast("int").alias("mark")
     marked = documents.select("row_id", "row_text", "text", mark).join(F.broadcast(chosen.select(mark).distinct()), "mark", "left_semi")
-    texts = marked.join(chosen, ["row_id", "row_text"]).select("same", "text")
-    sets = texts.mapInArrow(_sets(n), "same long, shingles binary").groupBy("same").agg(F.first("shingles").alias("shingles"))
-    sets = stored(sets, "shingles")
-    compared = pairs.join(sets, "same").join(sets.select(F.col("same").alias("pivot"), F.col("shingles").alias("other_shingles")), "pivot")
+    once = marked.join(chosen, ["row_id", "row_text"]).dropDuplicates(["row_id", "row_text"])
+    sets = once.select("same", "text").mapInArrow(_sets(n), "same long, shingles binary")
+    # Both joins read the same shuffled sets, as the two sides differ in nothing but their alias.
+    x, y = sets.alias("x"), sets.alias("y")
+    compared = pairs.join(x, pairs["same"] == F.col("x.same")).join(y, pairs["pivot"] == F.col("y.same"))
+    compared = compared.select(pairs["same"], "pivot", F.col("x.shingles").alias("shingles"), F.col("y.shingles").alias("other_shingles"))
     return compared.mapInPandas(_linked(percent), "same long, pivot long")

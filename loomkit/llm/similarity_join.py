@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.shingles import set_names, shingle_sets, similar_pairs
+from loomkit.llm.shingles import PIECE, set_names, shingle_sets, similar_pairs
 from loomkit.llm.storage import row_keys, stored
 from loomkit.llm.textarrays import owners, slices
 from loomkit.operators.graph import connected_components
@@ -47,7 +47,7 @@ def _counted(n: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << TABLE_BITS, dtype=np.int64)
         for batch in batches:
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(0), PIECE):
                 total += np.bincount(_places(shingle_sets(texts, n)[0]), minlength=len(total))
         packed = [zlib.compress(part.tobytes(), 1) for part in np.split(total, _PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
@@ -76,7 +76,7 @@ def _commonness(documents: DataFrame, n: int) -> np.ndarray:
 def _prefixes(n: int, percent: int, shared_table):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column(batch.num_columns - 1)):
+            for texts in slices(batch.column(batch.num_columns - 1), PIECE):
                 value, bounds = shingle_sets(texts, n)
                 owner, size = owners(bounds), np.diff(bounds)
                 # The sort is stable, so equally common shingles stay in the order of their values.
