@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from loomkit.llm.quality import judge_quality
 from loomkit.llm.repeated_passages import remove_repeated_passages
 from loomkit.llm.sampled_pieces import decode_pieces, sample_pieces
 from loomkit.llm.similarity_join import join_similar
+from loomkit.llm.token_alignment import align_tokens
 from loomkit.llm.url_filter import Rule, judge_urls
 from loomkit.llm.vector_search import top_inner_products
 from loomkit.sources.tables import read_table
@@ -63,6 +66,16 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return join_similar(read_table(spark, folder, "documents", "doc_id", "text"), shingle_words=4, percent=85)
 
 
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in each document.
+
+    Their files lie in the folder ``tokenizers``, by default that in ``TOKENIZER_DIR``.
+    """
+    base = tokenizers or os.environ["TOKENIZER_DIR"]
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    return align_tokens(documents, os.path.join(base, "byte_bpe_50k.json"), os.path.join(base, "piece_bpe_32k.model"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return remove_repeated_passages(read_table(spark, folder, "documents", "doc_id", "text"))
