@@ -32,9 +32,9 @@ from loomkit.llm.textarrays import Fingerprints, Texts, slices
 from loomkit.llm.wordtokens import ranges
 
 SPACE_MARK = "▁"
-KEEP_BYTES = 4 << 20
+KEEP_BYTES = 2 << 20
 """A task forgets all units when those it knows are so long together."""
-ENCODED_TOGETHER = 2048
+ENCODED_TOGETHER = 4096
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -62,11 +62,11 @@ class ByteTokenizer:
         self.lengths = np.array([len(x) for x in names])
         self._bytes = [bytes(codes.get(c, 0) for c in x) for x in names]
 
-    def encode(self, units: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    def encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def joined(self, ids: list[int]) -> bytes:
-        return b"".join(self._bytes[i] for i in ids)
+        return b"".join(map(self._bytes.__getitem__, ids))
 
 
 class PieceTokenizer:
@@ -82,13 +82,12 @@ class PieceTokenizer:
         self.lengths = np.array([len(x) for x in self._bytes])
         self._space = [self._model.piece_to_id(SPACE_MARK)]
 
-    def encode(self, units: list[str]) -> list[list[int]]:
-        # The model adds the first space itself, except to an empty text.
-        found = self._model.encode([u[1:] for u in units], num_threads=1)
-        return [ids or self._space for ids in found]
+    def encode(self, text: str) -> list[int]:
+        """The ids of ``text``, which begins with a space; the model adds that itself, except to an empty text."""
+        return self._model.encode(text[1:]) or self._space
 
     def joined(self, ids: list[int]) -> bytes:
-        return b"".join(self._bytes[i] for i in ids)
+        return b"".join(map(self._bytes.__getitem__, ids))
 
 
 def group_labels(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +108,16 @@ def group_labels(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
         points = further
 
 
-def _spelled(ids_a: np.ndarray, label_a: np.ndarray, ids_b: np.ndarray, label_b: np.ndarray) -> str:
-    """Groups as ``a1,a2|b1;a3|b2``."""
-    cut_a, cut_b = np.flatnonzero(np.diff(label_a)) + 1, np.flatnonzero(np.diff(label_b)) + 1
-    sides = zip(np.split(ids_a, cut_a), np.split(ids_b, cut_b), strict=True)
-    return ";".join(",".join(map(str, a.tolist())) + "|" + ",".join(map(str, b.tolist())) for a, b in sides)
+def _spelled(ids: np.ndarray, label: np.ndarray, second: np.ndarray, last: np.ndarray) -> list[str]:
+    """For each unit its groups as ``a1,a2|b1;a3|b2``; ``last`` marks the labels that end a unit."""
+    order = np.lexsort((second, label))
+    label, second = label[order], second[order]
+    next_label, next_second = np.append(label[1:], -1), np.append(second[1:], False)
+    kind = np.where(label == next_label, np.where(second == next_second, 0, 1), np.where(last[label], 3, 2))
+    parts = np.empty(2 * len(ids), dtype=object)
+    parts[0::2] = list(map(str, ids[order].tolist()))
+    parts[1::2] = np.array([",", "|", ";", "\n"], dtype=object)[kind]
+    return "".join(parts.tolist()).split("\n")[:-1]
 
 
 class _Units:
@@ -133,30 +137,41 @@ class _Units:
             self._forget()
         new = [i for i, key in enumerate(keys) if key not in self._known]
         for at in range(0, len(new), ENCODED_TOGETHER):
-            part = new[at : at + ENCODED_TOGETHER]
-            texts = [text_of(i) for i in part]
-            self._known.update(zip((keys[i] for i in part), self._align(texts), strict=True))
-            self._size += sum(map(len, texts))
+            part = [(keys[i], text_of(i)) for i in new[at : at + ENCODED_TOGETHER]]
+            self._size += sum(len(text) for _, text in part)
+            # Units can follow each other in one text, unless white space at the end of one would run into the next.
+            joined = [x for x in part if not x[1][-1].isspace()]
+            if joined and not self._align(joined):
+                joined = []
+            done = {key for key, _ in joined}
+            for single in part:
+                if single[0] not in done and not self._align([single]):
+                    self._known[single[0]] = (0, 0, 0, 0), np.zeros(0, np.int64), ""
         return [self._known[key] for key in keys]
 
-    def _align(self, units: list[str]) -> Iterator[tuple[tuple[int, int, int, int], np.ndarray, str]]:
-        sides = zip(self.a.encode(units), self.b.encode(units), strict=True)
-        # A unit that either tokenizer does not give back unchanged has no tokens.
-        both = [(a, b) if self.a.joined(a) == unit.encode() == self.b.joined(b) else ([], []) for unit, (a, b) in zip(units, sides, strict=True)]
-        ids_a, ids_b = (np.array([x for pair in both for x in pair[side]], dtype=np.int64) for side in (0, 1))
-        # All units one after the other are one text, as no group spans two of them.
+    def _align(self, units: list[tuple[int, str]]) -> bool:
+        """Learn units that follow each other; false if a tokenizer does not give their text back unchanged."""
+        text = "".join(text for _, text in units)
+        ids_a, ids_b = self.a.encode(text), self.b.encode(text)
+        if not self.a.joined(ids_a) == text.encode() == self.b.joined(ids_b):
+            return False
+        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
         ends_a, ends_b = np.cumsum(self.a.lengths[ids_a]), np.cumsum(self.b.lengths[ids_b])
-        label_a, label_b = group_labels(ends_a, ends_b)
         # Between two neighbouring boundaries of either side lies exactly one overlapping pair.
-        ends = np.union1d(ends_a, ends_b)
+        ends, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
         pairs = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
-        at_a = at_b = at_pair = 0
-        for a, b in both:
-            to_a, to_b = at_a + len(a), at_b + len(b)
-            to_pair = int(np.searchsorted(ends, ends_a[to_a - 1], side="right")) if a else at_pair
-            groups = _spelled(ids_a[at_a:to_a], label_a[at_a:to_a], ids_b[at_b:to_b], label_b[at_b:to_b]) if a else ""
-            yield (len(a), len(b), groups.count("|"), to_pair - at_pair), pairs[at_pair:to_pair], groups
-            at_a, at_b, at_pair = to_a, to_b, to_pair
+        cuts = np.cumsum([len(text.encode()) for _, text in units])
+        counts = np.stack([np.diff(np.searchsorted(x, cuts, side="right"), prepend=0) for x in (ends_a, ends_b, common, ends)], axis=1)
+
+        label = np.concatenate(group_labels(ends_a, ends_b))
+        second = np.arange(len(label)) >= len(ids_a)
+        spelled = _spelled(np.concatenate([ids_a, ids_b]), label, second, np.isin(ends_a, cuts))
+        at = 0
+        for (key, _), numbers, groups in zip(units, counts.tolist(), spelled, strict=True):
+            # A copy, as a view would keep the pairs of all units.
+            self._known[key] = tuple(numbers), pairs[at : at + numbers[3]].copy(), groups
+            at += numbers[3]
+        return True
 
 
 def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
