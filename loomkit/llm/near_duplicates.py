@@ -18,13 +18,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.llm.shingles import PIECE, set_names, shingle_sets, similar_pairs
 from loomkit.llm.storage import row_keys, stored, without
-from loomkit.llm.textarrays import Fingerprints, Texts, grams, lower_ascii, mix, owners, slices, words
+from loomkit.llm.textarrays import owners, slices
+from loomkit.operators.graph import connected_components
 
 FIRST_BANDS, FIRST_ROWS = 6, 1
 SECOND_BANDS, SECOND_ROWS = 9, 2
@@ -38,30 +39,6 @@ _HASHES = FIRST_BANDS * FIRST_ROWS + SECOND_BANDS * SECOND_ROWS
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``n``-word shingles of each text, sorted, and where those of each text begin.
-
-    A text with fewer words has its whole sequence as the only one.
-    """
-    data = lower_ascii(texts.data)
-    found = words(texts)
-    owner, prints = owners(found.bounds), Fingerprints(data).of(found.starts, found.ends)
-    values, first = grams(prints, owner, n)
-    parts, places = [values], [owner[first]]
-    count = np.diff(found.bounds)
-    for short in range(1, n):
-        values, first = grams(prints, owner, short)
-        whole = count[owner[first]] == short
-        parts.append(mix(values[whole] + np.uint64(short)))
-        places.append(owner[first][whole])
-    value, place = np.concatenate(parts), np.concatenate(places)
-    order = np.lexsort((value, place))
-    value, place = value[order], place[order]
-    new = np.ones(len(value), dtype=bool)
-    new[1:] = (value[1:] != value[:-1]) | (place[1:] != place[:-1])
-    return value[new], np.searchsorted(place[new], np.arange(texts.rows + 1))
-
-
 def sketches(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each set a row of ``SKETCH_BITS`` bits, as 64-bit words, with one bit set by each value."""
     bits = np.zeros((len(bounds) - 1, SKETCH_BITS), dtype=bool)
@@ -79,17 +56,15 @@ def _signatures(n: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, classes, hashes, drawn = [], [], [], []
-            for texts in slices(batch.column(batch.num_columns - 1)):
+            for texts in slices(batch.column(batch.num_columns - 1), PIECE):
                 value, bounds = shingle_sets(texts, n)
                 size, filled = np.diff(bounds), np.flatnonzero(np.diff(bounds))
                 least = np.zeros((texts.rows, _HASHES), dtype=np.uint64)
-                same = np.zeros(texts.rows, dtype=np.uint64)
                 if len(filled):
                     for k, factor in enumerate(_FACTORS):
                         least[filled, k] = np.minimum.reduceat(value * factor, bounds[:-1][filled])
-                    same[filled] = mix(np.add.reduceat(mix(value), bounds[:-1][filled]) + size[filled].astype(np.uint64))
                 sizes.append(size)
-                classes.append(same.view(np.int64))
+                classes.append(set_names(value, bounds))
                 hashes.append(least.view(np.int64))
                 drawn.append(sketches(value, bounds))
             if sizes:
@@ -99,33 +74,6 @@ def _signatures(n: int):
     return sign
 
 
-def _sets(n: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column(1)):
-                value, bounds = shingle_sets(texts, n)
-                blobs = [value[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                keys = batch.column(0).slice(texts.first, texts.rows)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(blobs, pa.binary())], names=["same", "shingles"])
-
-    return sets
-
-
-def _linked(percent: int):
-    """Keep the pairs whose complete sets are similar enough."""
-
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good = np.zeros(len(batch), dtype=bool)
-            for i, (x, y) in enumerate(zip(batch["shingles"], batch["other_shingles"], strict=True)):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                good[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield batch.loc[good, ["same", "pivot"]]
-
-    return linked
-
-
 def _followed(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``df`` with each node in ``column`` replaced by its root; one without links is its own."""
     found = roots.select(F.col("node").alias(column), F.col("root").alias("_followed"))
@@ -159,22 +107,6 @@ def _unconnected(buckets: DataFrame, classes: DataFrame, roots: DataFrame, perce
     return members.join(apart, met).select(F.least(x("same"), y("same")).alias("same"), F.greatest(x("same"), y("same")).alias("pivot")).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """For pairs (``same``, ``pivot``): each node and ``root``, the smallest node it is connected with."""
-    both = links.select(F.col("same").alias("node"), F.col("pivot").alias("other"))
-    both = stored(both.union(links.select("pivot", "same")).distinct(), "links")
-    roots = stored(both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("root")), "roots")
-    while True:
-        near = both.join(roots.select(F.col("node").alias("other"), "root"), "other").groupBy("node").agg(F.min("root").alias("near"))
-        nearer = roots.join(near, "node").select("node", F.least("root", "near").alias("next"), "root")
-        # A root may have found a smaller one itself; following it halves the way.
-        far = roots.select(F.col("node").alias("next"), F.col("root").alias("far"))
-        moved = stored(nearer.join(far, "next").select("node", F.least("next", "far").alias("root"), (F.least("next", "far") < F.col("root")).alias("moved")), "roots")
-        roots = moved.select("node", "root")
-        if moved.where("moved").isEmpty():
-            return roots
-
-
 def find_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -202,7 +134,7 @@ def find_near_duplicates(
 
     filled = rows.where("n_shingles > 0")
     classes = filled.groupBy("same").agg(F.first("n_shingles").cast("int").alias("size"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch"), F.min(F.struct("row_id", "row_text")).alias("row"))
-    classes = stored(classes, "near-classes")
+    classes = stored(classes.select("same", "size", "hashes", "sketch", "row.*"), "near-classes")
     first = [F.col("hashes")[i] for i in range(FIRST_BANDS * FIRST_ROWS)]
     second = [F.col("hashes")[len(first) + i] for i in range(SECOND_BANDS * SECOND_ROWS)]
     tables = F.array(
@@ -226,20 +158,10 @@ def find_near_duplicates(
     pairs = buckets.join(pivots, "key").where((F.col("same") != F.col("pivot")) & alike)
     pairs = pairs.select(F.least("same", "pivot").alias("same"), F.greatest("same", "pivot").alias("pivot"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "near-pairs")
-        # One text stands for each class that is in a pair.
-        wanted = pairs.select("same").union(pairs.select("pivot")).distinct()
-        chosen = classes.select("same", "row.*").join(wanted, "same")
-        texts = given.select("row_id", "row_text", "text").join(chosen, ["row_id", "row_text"]).select("same", "text")
-        sets = texts.mapInArrow(_sets(shingle_words), "same long, shingles binary").groupBy("same").agg(F.first("shingles").alias("shingles"))
-        sets = stored(sets, "shingles")
-        compared = pairs.join(sets, "same").join(sets.select(F.col("same").alias("pivot"), F.col("shingles").alias("other_shingles")), "pivot")
-        return compared.mapInPandas(_linked(percent), "same long, pivot long")
-
-    roots = components(confirmed(pairs.distinct()))
-    more = confirmed(_unconnected(buckets, classes, roots, percent))
-    joined = components(_followed(_followed(more, "same", roots), "pivot", roots))
+    found = similar_pairs(pairs.distinct(), classes, given, shingle_words, percent)
+    roots = stored(connected_components(found, "same", "pivot"), "near-roots")
+    more = similar_pairs(_unconnected(buckets, classes, roots, percent), classes, given, shingle_words, percent)
+    joined = stored(connected_components(_followed(_followed(more, "same", roots), "pivot", roots), "same", "pivot"), "near-roots")
 
     ids = filled.groupBy("same").agg(F.min("doc_id").alias("least"))
     rooted = _followed(_followed(ids.withColumn("root", F.col("same")), "root", roots), "root", joined)
