@@ -92,14 +92,14 @@ def _unconnected(buckets: DataFrame, classes: DataFrame, roots: DataFrame, perce
     main = large.groupBy("key", "root").agg(F.count("*").alias("members")).groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
     words = range(SKETCH_BITS // 64)
     unseen = F.col("size") - sum((F.bit_count(F.col("sketch")[i]) for i in words), F.lit(0))
-    drawn = classes.select("same", "size", unseen.alias("unseen"), *(F.col("sketch")[i].alias(f"bits_{i}") for i in words))
+    drawn = classes.select("same", "size", unseen.alias("unseen"), "sketch")
     large = stored(large.join(main, "key").join(drawn, "same"), "near-large")
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     members = large.withColumn("block", F.pmod(F.hash("same"), blocks)).alias("x")
     apart = large.where("root != main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("y")
     x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
-    shared = sum((F.bit_count(x(f"bits_{i}").bitwiseAND(y(f"bits_{i}"))) for i in words), F.least(x("unseen"), y("unseen")))
+    shared = sum((F.bit_count(x("sketch")[i].bitwiseAND(y("sketch")[i])) for i in words), F.least(x("unseen"), y("unseen")))
     once = (x("root") == x("main")) | (x("same") < y("same"))
     alike = 100 * F.least(x("size"), y("size")) >= percent * F.greatest(x("size"), y("size"))
     may_link = (100 + percent) * shared >= percent * (x("size") + y("size"))
