@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
-from loomkit.streaming import archive, jobs
+from loomkit.streaming import archive, jobs, windows
 from loomkit.streaming.sources import file_stream
 
 POSTS_PATTERN = "posts.parquet"
@@ -29,11 +29,9 @@ TAG_WINDOW = "60 seconds"
 TAG_SLIDE = "2 seconds"
 TOP_TAGS = 10
 
-# Files may land out of order, and every delivered post counts. So arrival-time
-# windows stay open for as long as a stream may reasonably run, and are read from
-# the state at the end of a run. A shorter delay bounds the state but drops rows.
-ARRIVAL_DELAY = "3650 days"
-CREATION_DELAY = "10 minutes"
+# How far the latest post must be past a window's end before the window is first
+# written. Posts that come later still count: their windows are written again.
+CLOSING_DELAY = "10 minutes"
 
 
 def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -56,22 +54,15 @@ def stream_hashtags(
 
 
 def _windowed(
-    spark: SparkSession, folder: str, name: str, key: str, length: str, slide: str | None, time_col: str,
-    delay: str, handle, out: str | None, checkpoint: str | None, pattern: str, max_files: int | None,
-    interval: str | None = None,
+    spark: SparkSession, folder: str, name: str, key: str, length: str, slide: str, time_col: str,
+    handle, out: str | None, checkpoint: str | None, pattern: str, max_files: int | None,
+    interval: str | None = None, delay: str = CLOSING_DELAY,
 ) -> DataFrame:
     out, checkpoint = _paths(spark, name, out, checkpoint)
     posts = _posts_stream(spark, folder, pattern, max_files)
-    if key == "tag":
-        events = jobs.tag_occurrences(posts, time_col)
-    else:
-        events = jobs.word_occurrences(posts, time_col)
-    if slide and slide != length:
-        jobs.run_sliding_windows(events, time_col, [key], length, slide, delay, out, checkpoint, handle, interval=interval)
-    else:
-        counts = jobs.windowed_counts(events, time_col, key, length, None, delay)
-        jobs.run_closed_windows(counts, key, out, checkpoint, handle, interval)
-    result = jobs.read_windows(spark, out)
+    events = jobs.tag_occurrences(posts, time_col) if key == "tag" else jobs.word_occurrences(posts, time_col)
+    windows.run_windows(events, time_col, [key], length, slide, delay, out, checkpoint, handle, interval=interval)
+    result = windows.read_windows(spark, out)
     if result is None:
         return spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {key} string, cnt bigint")
     return result
@@ -83,8 +74,8 @@ def stream_tumbling_word_count(
 ) -> DataFrame:
     """Word counts per 5-second tumbling window of arrival time, micro-batches at a fixed interval."""
     return _windowed(
-        spark, folder, "stream-words-5s", "word", WORD_WINDOW, None, "received_at", ARRIVAL_DELAY,
-        jobs.write_overwrite, out, checkpoint, pattern, max_files, interval,
+        spark, folder, "stream-words-5s", "word", WORD_WINDOW, WORD_WINDOW, "received_at",
+        windows.write_overwrite, out, checkpoint, pattern, max_files, interval,
     )
 
 
@@ -94,14 +85,14 @@ def stream_sliding_tag_count(
 ) -> DataFrame:
     """Hashtag counts per 60-second window of arrival time sliding by 2 seconds."""
     return _windowed(
-        spark, folder, "stream-tags-60s", "tag", TAG_WINDOW, TAG_SLIDE, "received_at", ARRIVAL_DELAY,
-        jobs.write_overwrite, out, checkpoint, pattern, max_files,
+        spark, folder, "stream-tags-60s", "tag", TAG_WINDOW, TAG_SLIDE, "received_at",
+        windows.write_overwrite, out, checkpoint, pattern, max_files,
     )
 
 
 def _ranking(by: str, k: int = TOP_TAGS):
     def handle(counts: DataFrame, target: str) -> None:
-        jobs.write_overwrite(jobs.rank_windows(counts, "tag", by, k), target)
+        windows.write_overwrite(windows.rank_windows(counts, "tag", by, k), target)
 
     return handle
 
@@ -111,7 +102,7 @@ def _ranked_windows(
     pattern: str, max_files: int | None,
 ) -> DataFrame:
     result = _windowed(
-        spark, folder, name, "tag", TAG_WINDOW, TAG_SLIDE, "received_at", ARRIVAL_DELAY,
+        spark, folder, name, "tag", TAG_WINDOW, TAG_SLIDE, "received_at",
         _ranking(by, TOP_TAGS), out, checkpoint, pattern, max_files,
     )
     return result.select("window_start", "window_end", "pos", "tag", "cnt", "total_tags") if "pos" in result.columns else result
@@ -135,12 +126,15 @@ def stream_top_tags_by_count(
 
 def stream_event_time_tag_count(
     spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
-    pattern: str = POSTS_PATTERN, max_files: int | None = None, delay: str = CREATION_DELAY,
+    pattern: str = POSTS_PATTERN, max_files: int | None = None, delay: str = CLOSING_DELAY,
 ) -> DataFrame:
-    """Hashtag counts per 60-second window of creation time; posts later than ``delay`` may be dropped."""
+    """Hashtag counts per 60-second window of creation time.
+
+    A window is first written ``delay`` after its end, and again if posts created in it arrive later.
+    """
     return _windowed(
-        spark, folder, "stream-tags-event-time", "tag", TAG_WINDOW, None, "created_at", delay,
-        jobs.write_overwrite, out, checkpoint, pattern, max_files,
+        spark, folder, "stream-tags-event-time", "tag", TAG_WINDOW, TAG_WINDOW, "created_at",
+        windows.write_overwrite, out, checkpoint, pattern, max_files, delay=delay,
     )
 
 
@@ -198,8 +192,8 @@ def approx_distinct_tags_per_window(
     """Estimated distinct hashtags per 60-second window sliding by 2 seconds."""
     out, checkpoint = _paths(spark, "stream-distinct-tags", out, checkpoint)
     tags = jobs.tag_occurrences(_posts_stream(spark, folder, pattern, max_files), "received_at")
-    jobs.approx_distinct_per_window(tags, "received_at", "tag", TAG_WINDOW, TAG_SLIDE, out, checkpoint, ARRIVAL_DELAY)
-    result = jobs.read_windows(spark, out)
+    windows.distinct_per_window(tags, "received_at", "tag", TAG_WINDOW, TAG_SLIDE, CLOSING_DELAY, out, checkpoint)
+    result = windows.read_windows(spark, out)
     if result is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, est_tags bigint")
     return result.select("window_start", "window_end", F.col("est").alias("est_tags"))

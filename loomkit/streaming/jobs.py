@@ -1,20 +1,8 @@
-"""Structured Streaming jobs over post streams: tags, windowed counts, state.
+"""Structured Streaming jobs over post streams: tags, running counts, user-kept state.
 
 Every job writes through ``foreachBatch`` into a folder named by the batch
 id, replacing it on a retry, and keeps its progress in a checkpoint, so a
 stopped job resumes without losing or double counting rows.
-
-Windowed counts run in append mode behind a watermark: a window is written
-once, when the watermark has passed it and its counts are final. When a run
-over a bounded input ends, windows the watermark has not yet passed are
-still in the checkpointed state; ``flush_open_windows`` reads them from the
-state store and writes them to one ``open`` folder, which the next run
-replaces. Closed and open windows never overlap, so their union is the final
-result, and a resumed run simply closes those windows itself.
-
-Sliding windows (``run_sliding_windows``) keep one value per pane of one
-slide in state rather than one per window, and merge closed panes into the
-windows that became final in each micro-batch.
 """
 
 from __future__ import annotations
@@ -22,20 +10,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loomkit.functions.text import hashtags, split_space
-from loomkit.operators.sketches import sketch_value
 
-CLOSED = "closed"
-OPEN = "open"
 UPDATES = "updates"
 
 
@@ -87,359 +71,6 @@ def word_occurrences(posts: DataFrame, *keep: str, text: str = "text") -> DataFr
     return posts.select(*keep, F.explode(split_space(text)).alias("word"))
 
 
-def windowed_counts(
-    events: DataFrame, time_col: str, key: str, length: str, slide: str | None = None, delay: str = "0 seconds"
-) -> DataFrame:
-    """Occurrences per (window, key); windows are epoch-aligned ``[start, end)``."""
-    w = F.window(time_col, length, slide) if slide else F.window(time_col, length)
-    return (
-        events.withWatermark(time_col, delay)
-        .groupBy(w.alias("window"), key)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-
-
-def flatten_window(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *cols)
-
-
-def rank_windows(counts: DataFrame, key: str = "tag", by: str = "key", k: int = 10) -> DataFrame:
-    """Per window: ``total_tags`` distinct keys and the first ``k`` by rank.
-
-    ``by="key"`` ranks by descending key text; ``by="count"`` by descending
-    count with ties broken by ascending key.
-    """
-    if by == "key":
-        order = [F.col(key).desc()]
-    elif by == "count":
-        order = [F.col("cnt").desc(), F.col(key).asc()]
-    else:
-        raise ValueError("by must be 'key' or 'count'")
-    per_window = Window.partitionBy("window_start")
-    ranked = counts.withColumn("total_tags", F.count(F.lit(1)).over(per_window)).withColumn(
-        "pos", F.row_number().over(per_window.orderBy(*order)).cast("int")
-    )
-    return ranked.where(F.col("pos") <= k).select("window_start", "window_end", "pos", key, "cnt", "total_tags")
-
-
-# ---------------------------------------------------------------- closed windows
-
-
-def write_overwrite(df: DataFrame, folder: str) -> None:
-    df.write.mode("overwrite").parquet(folder)
-
-
-def run_closed_windows(
-    counts: DataFrame,
-    key: str,
-    out: str,
-    checkpoint: str,
-    handle: Callable[[DataFrame, str], None] = write_overwrite,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Run windowed ``counts`` in append mode, handing each batch's closed windows to ``handle``.
-
-    ``handle(rows, folder)`` gets ``window_start, window_end, key, cnt`` rows
-    and the folder to (over)write, ``out/closed/batch_id=N``. After the run,
-    the still-open windows are flushed through the same ``handle``.
-    """
-    spark = counts.sparkSession
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        handle(flatten_window(batch, key, "cnt"), os.path.join(out, CLOSED, f"batch_id={batch_id}"))
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
-    query = run_stream(writer, interval)
-    flush_open_windows(spark, checkpoint, key, out, handle)
-    return query
-
-
-# A stream without any finished batch has no state; every other error is one.
-NO_BATCH_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_OFFSET_LOG_UNAVAILABLE")
-
-
-def open_window_counts(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
-    """Counts of the windows still held in a windowed count's state."""
-    empty = spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {key} string, cnt bigint")
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-        state.schema
-    except PySparkException as error:
-        if error.getCondition() not in NO_BATCH_YET:
-            raise
-        return empty
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col(f"key.{key}").alias(key),
-        F.col("value.count").cast("bigint").alias("cnt"),
-    )
-
-
-def flush_open_windows(
-    spark: SparkSession, checkpoint: str, key: str, out: str, handle: Callable[[DataFrame, str], None] = write_overwrite
-) -> None:
-    """Write the windows not yet closed to ``out/open``, replacing an older flush."""
-    handle(open_window_counts(spark, checkpoint, key), os.path.join(out, OPEN))
-
-
-def read_windows(spark: SparkSession, out: str) -> DataFrame | None:
-    """Union of all closed-window batches and the last open-window flush."""
-    parts = []
-    closed = _read_batches(spark, os.path.join(out, CLOSED))
-    if closed is not None:
-        parts.append(closed.drop("batch_id"))
-    opened = _read_batches(spark, os.path.join(out, OPEN))
-    if opened is not None:
-        parts.append(opened)
-    if not parts:
-        return None
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-# ---------------------------------------------------------------- sliding windows via panes
-
-PANES = "panes"
-FRONTIER = "frontier"
-
-
-def _seconds(duration: str) -> int:
-    amount, unit = duration.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(amount) * scale
-
-
-def _micros(col: str) -> Column:
-    return F.unix_micros(F.col(col))
-
-
-@dataclass(frozen=True)
-class PaneMeasure:
-    """How a pane value is built in state and merged into windows.
-
-    ``pane`` is the streaming aggregate per (pane, keys); ``merge`` combines
-    pane values into a window value and ``finish`` turns that into the output
-    column ``name``. The pane value must be mergeable: counts add up,
-    HyperLogLog sketches union.
-    """
-
-    name: str
-    pane: Callable[[], Column]
-    merge: Callable[[Column], Column]
-    finish: Callable[[Column], Column]
-
-
-COUNT = PaneMeasure("cnt", lambda: F.count(F.lit(1)), F.sum, lambda c: c.cast("bigint"))
-
-
-def distinct_estimate(column: str, lg_k: int = 14, name: str = "est") -> PaneMeasure:
-    """Estimated distinct values of ``column`` from unioned HyperLogLog pane sketches."""
-    return PaneMeasure(
-        name,
-        lambda: F.hll_sketch_agg(sketch_value(column), lg_k),
-        lambda c: F.hll_union_agg(c, True),
-        lambda c: F.hll_sketch_estimate(c).cast("bigint"),
-    )
-
-
-def windows_from_panes(
-    panes: DataFrame, keys: list[str], length: int, slide: int, measure: PaneMeasure = COUNT, after=None, upto=None
-) -> DataFrame:
-    """Merge pane values into the sliding windows whose end lies in ``(after, upto]``.
-
-    ``panes`` has ``pane_start`` (timestamp), the ``keys`` and ``value``; a
-    pane of ``slide`` seconds lies in ``length / slide`` windows, one per
-    start ``pane_start - j * slide``. Bounds are epoch microseconds or None.
-    Only panes that can reach a window in the range are read.
-    """
-    k = length // slide
-    step, span = slide * 1_000_000, length * 1_000_000
-    rows = panes
-    if after is not None:
-        rows = rows.where(_micros("pane_start") + F.lit(step) > F.lit(after - span + step))
-    if upto is not None:
-        rows = rows.where(_micros("pane_start") < F.lit(upto))
-    starts = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j")
-    expanded = rows.select(*keys, "value", "pane_start", starts).select(
-        *keys, "value", (_micros("pane_start") - F.col("_j") * F.lit(step)).alias("_ws")
-    )
-    end = F.col("_ws") + F.lit(span)
-    if after is not None:
-        expanded = expanded.where(end > F.lit(after))
-    if upto is not None:
-        expanded = expanded.where(end <= F.lit(upto))
-    return expanded.groupBy("_ws", *keys).agg(measure.merge(F.col("value")).alias("_m")).select(
-        F.timestamp_micros("_ws").alias("window_start"),
-        F.timestamp_micros(end).alias("window_end"),
-        *keys,
-        measure.finish(F.col("_m")).alias(measure.name),
-    )
-
-
-class _Frontiers:
-    """Frontier per micro-batch, kept on the driver for windows that can still close.
-
-    The frontier (end of the latest closed pane) only moves forward. It is
-    written to ``out/frontier`` per batch for restarts, and read back from
-    there once, when a run starts; afterwards each batch records its own and
-    entries no open window can need are dropped, so the history is as long as
-    a window, not as long as the stream.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keep_us: int):
-        self.spark, self.folder, self.keep_us = spark, folder, keep_us
-        self.rows: list[tuple[int, int]] = []
-        self.last_batch = -1
-        self.loaded = False
-
-    def load(self, batch_id: int) -> None:
-        """Read what batches before ``batch_id`` recorded, once per run."""
-        if self.loaded:
-            return
-        self.loaded = True
-        done = self.spark.read.parquet(self.folder).where(F.col("batch_id").between(0, batch_id - 1))
-        last, top = done.agg(F.max("batch_id"), F.max("frontier")).first()
-        self.last_batch = -1 if last is None else int(last)
-        if top is not None:
-            kept = done.where(F.col("frontier") > F.lit(top - self.keep_us)).select("batch_id", "frontier")
-            self.rows = sorted((int(r[0]), int(r[1])) for r in kept.collect())
-
-    def latest(self) -> int | None:
-        return self.rows[-1][1] if self.rows else None
-
-    def record(self, batch_id: int, frontier: int | None) -> None:
-        self.spark.createDataFrame([(frontier,)], "frontier bigint").write.mode("overwrite").parquet(
-            os.path.join(self.folder, f"batch_id={batch_id}")
-        )
-        self.last_batch = max(self.last_batch, batch_id)
-        if frontier is not None and frontier != self.latest():
-            self.rows.append((batch_id, frontier))
-
-    def first_reaching(self, time_us: int | None) -> int:
-        """First batch whose frontier passed ``time_us``; panes older than it are not needed.
-
-        A pane is written no earlier than the batch whose frontier first
-        passes its end, so panes that start after ``time_us`` all sit in
-        this batch's folder or later ones. Earlier entries are then dropped:
-        later calls ask about later times.
-        """
-        if time_us is None:
-            return 0
-        keep = [r for r in self.rows if r[1] > time_us]
-        self.rows = keep or self.rows[-1:]
-        return keep[0][0] if keep else self.last_batch
-
-
-def _open_panes(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame | None:
-    """Panes still held in state: ``pane_start``, keys and the pane value."""
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-        value_field = state.schema["value"].dataType.fieldNames()[0]
-    except PySparkException as error:
-        if error.getCondition() not in NO_BATCH_YET:
-            raise
-        return None
-    return state.select(
-        F.col("key.window.start").alias("pane_start"),
-        *[F.col(f"key.{k}").alias(k) for k in keys],
-        F.col(f"value.{value_field}").alias("value"),
-    )
-
-
-def run_sliding_windows(
-    events: DataFrame,
-    time_col: str,
-    keys: list[str],
-    length: str,
-    slide: str,
-    delay: str,
-    out: str,
-    checkpoint: str,
-    handle: Callable[[DataFrame, str], None] = write_overwrite,
-    measure: PaneMeasure = COUNT,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Sliding-window aggregates kept as per-pane values in state.
-
-    A window of ``length`` sliding by ``slide`` is the union of ``length /
-    slide`` consecutive panes of ``slide`` seconds, so the state store holds
-    one value per (pane, keys) instead of one per (window, keys): a row
-    enters one pane rather than ``length / slide`` windows. Closed panes are
-    written per batch to ``out/panes``; the frontier (end of the latest
-    closed pane) to ``out/frontier``. Each batch then merges the panes into
-    the windows whose end passed the frontier in that batch, which are
-    final, and hands them to ``handle``; it reads only the pane folders of
-    batches that can still feed such a window, found from the frontier
-    history the driver keeps, so a batch costs the same after a day of
-    batches as after one. At the end of a bounded run the windows beyond
-    the frontier are merged from the closed panes and the panes still in
-    state, and written to ``out/open``.
-    """
-    spark = events.sparkSession
-    length_s, slide_s = _seconds(length), _seconds(slide)
-    if length_s % slide_s:
-        raise ValueError("window length must be a multiple of the slide")
-    panes = (
-        events.withWatermark(time_col, delay)
-        .groupBy(F.window(time_col, slide).alias("window"), *keys)
-        .agg(measure.pane().alias("value"))
-    )
-
-    span, step = length_s * 1_000_000, slide_s * 1_000_000
-    pane_root = os.path.join(out, PANES)
-    frontiers = _Frontiers(spark, os.path.join(out, FRONTIER), span)
-
-    def panes_of(first: int, last: int) -> DataFrame:
-        # Every batch writes its pane folder (possibly empty) before anything
-        # else, so the folders of batches ``first..last`` all exist.
-        paths = [os.path.join(pane_root, f"batch_id={b}") for b in range(first, last + 1)]
-        return spark.read.option("basePath", pane_root).parquet(*paths)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        # One action on the micro-batch; later steps read what it wrote, so the
-        # stateful micro-batch is not executed twice.
-        pane_dir = os.path.join(pane_root, f"batch_id={batch_id}")
-        batch.select(F.col("window.start").alias("pane_start"), *keys, "value").write.mode("overwrite").parquet(pane_dir)
-        frontiers.load(batch_id)
-        before = frontiers.latest()
-        latest = spark.read.parquet(pane_dir).agg(F.max(_micros("pane_start"))).first()[0]
-        now = before
-        if latest is not None:
-            latest += step
-            now = latest if before is None else max(before, latest)
-        frontiers.record(batch_id, now)
-        if now is not None and now != before:
-            oldest = None if before is None else before - (span - step)
-            first = frontiers.first_reaching(oldest)
-            final = windows_from_panes(panes_of(first, batch_id), keys, length_s, slide_s, measure, after=before, upto=now)
-            handle(final, os.path.join(out, CLOSED, f"batch_id={batch_id}"))
-
-    # An empty frontier before the first batch, so the frontier folder always
-    # exists; rewriting it on a restart changes nothing.
-    spark.createDataFrame([(None,)], "frontier bigint").write.mode("overwrite").parquet(
-        os.path.join(out, FRONTIER, "batch_id=-1")
-    )
-    writer = panes.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
-    query = run_stream(writer, interval)
-
-    frontiers.load(1 << 62)
-    last = frontiers.latest()
-    parts = [_open_panes(spark, checkpoint, keys)]
-    if frontiers.last_batch >= 0:
-        first = frontiers.first_reaching(None if last is None else last - (span - step))
-        parts.append(panes_of(first, frontiers.last_batch))
-    parts = [p for p in parts if p is not None]
-    if parts:
-        pending = parts[0].select("pane_start", *keys, "value")
-        for p in parts[1:]:
-            pending = pending.unionByName(p.select("pane_start", *keys, "value"))
-        handle(windows_from_panes(pending, keys, length_s, slide_s, measure, after=last), os.path.join(out, OPEN))
-    return query
-
-
 # ---------------------------------------------------------------- updates
 
 
@@ -523,27 +154,29 @@ def seeded_running_counts(
     return run_updates(counts, out, checkpoint, mode=mode, interval=interval)
 
 
-def add_new_occurrences(new: pd.Series, previous: int | None) -> int:
+def add_new_occurrences(new: Iterator[pd.Series], previous: int | None) -> int:
     """Default user update: previous count (0 when absent) plus new occurrences."""
-    return (previous or 0) + int(new.size)
+    return (previous or 0) + sum(part.size for part in new)
 
 
 def custom_state_counts(
     posts: DataFrame,
     out: str,
     checkpoint: str,
-    update: Callable[[pd.Series, int | None], int] = add_new_occurrences,
+    update: Callable[[Iterator[pd.Series], int | None], int] = add_new_occurrences,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Per-word state kept by a user ``update(new_values, previous) -> state``.
 
     Only words with new occurrences in a batch are visited, and ``update`` is
-    called once for each, with a one for every new occurrence in the batch.
+    called once for each. ``new_values`` yields the word's new occurrences in the
+    batch, a one for each, in parts of bounded size: a word with any number of
+    occurrences is never held whole.
     """
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         previous = int(state.get[0]) if state.exists else None
-        current = update(pd.concat([chunk["one"] for chunk in chunks], ignore_index=True), previous)
+        current = update((chunk["one"] for chunk in chunks), previous)
         state.update((int(current),))
         yield pd.DataFrame({"word": [key[0]], "cnt": [int(current)]})
 
@@ -591,20 +224,3 @@ def print_batches(
         .option("checkpointLocation", checkpoint)
     )
     return run_stream(writer, interval)
-
-
-def approx_distinct_per_window(
-    events: DataFrame, time_col: str, key: str, length: str, slide: str, out: str, checkpoint: str,
-    delay: str = "0 seconds", lg_k: int = 14, interval: str | None = None,
-) -> StreamingQuery:
-    """Estimated distinct keys per sliding window from unioned pane sketches.
-
-    Each 2-second pane keeps a HyperLogLog sketch in state (exact list mode
-    while small, at most ``2**lg_k`` registers), and each window's estimate
-    is the union of its panes' sketches. Results land in ``out/closed`` and
-    ``out/open`` as ``window_start, window_end, est``.
-    """
-    return run_sliding_windows(
-        events, time_col, [], length, slide, delay, out, checkpoint,
-        measure=distinct_estimate(key, lg_k), interval=interval,
-    )
