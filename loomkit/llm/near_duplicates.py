@@ -146,9 +146,9 @@ def find_near_duplicates(
     )
     keys = classes.select("same", "size", F.explode(tables).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = stored(keys.join(shared, "key"), "near-buckets")
-    weights = buckets.groupBy("same").agg(F.sum("n").alias("weight"))
-    buckets = stored(buckets.join(weights, "same"), "near-buckets")
+    # A class is in one bucket a table at most, so these windows are short.
+    weight = F.sum("n").over(Window.partitionBy("same")).alias("weight")
+    buckets = stored(keys.join(shared, "key").select("*", weight), "near-buckets")
     # This compares a bucket of up to one class more than there are pivots completely.
     central = Window.partitionBy("key").orderBy(F.desc("weight"), "same")
     pivots = buckets.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= PIVOTS)
