@@ -124,8 +124,8 @@ def find_near_duplicates(
 
     A text without words is linked with nothing and kept. Repeated rows are
     copies like any other and keep their shared id. Rows without an id follow
-    their group; a group without any id has a null ``component_id``. An empty
-    table gives an empty result; other columns are ignored.
+    their group; a group without any id has a null ``component_id`` and keeps the
+    text of least MD5 digest. An empty table gives an empty result; other columns are ignored.
     """
     kind = documents.schema[id_col].dataType.simpleString()
     given = documents.select(F.col(id_col).alias("doc_id"), *row_keys(id_col, text_col), F.col(text_col).alias("text"))
@@ -163,11 +163,16 @@ def find_near_duplicates(
     more = similar_pairs(_unconnected(buckets, classes, roots, percent), classes, given, shingle_words, percent)
     joined = stored(connected_components(_followed(_followed(more, "same", roots), "pivot", roots), "same", "pivot"), "near-roots")
 
-    ids = filled.groupBy("same").agg(F.min("doc_id").alias("least"))
+    # Where no document of a group has an id, the least text stands for it.
+    unnamed = F.min(F.when(F.col("doc_id").isNull(), F.col("row_text")))
+    ids = filled.groupBy("same").agg(F.min("doc_id").alias("least"), unnamed.alias("text"))
     rooted = _followed(_followed(ids.withColumn("root", F.col("same")), "root", roots), "root", joined)
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("same", "component_id")
-    found = filled.join(groups, "same").unionByName(rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.min("text").alias("first_text"))
+    groups = rooted.join(named, "root").select("same", "component_id", "first_text")
+    alone = rows.where("n_shingles = 0").select("*", F.col("doc_id").alias("component_id"), F.col("row_text").alias("first_text"))
+    found = filled.join(groups, "same").unionByName(alone)
+    unnamed_first = F.col("component_id").isNull() & (F.col("row_text") == F.col("first_text"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("doc_id").isNull() & unnamed_first)
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "row_id", "row_text")
 
 

@@ -90,3 +90,12 @@ def test_documents_match_brute_force(spark, data_root, scale):
     docs = spark.read.parquet(os.path.join(data_root, scale, "documents.parquet"))
     rows = [tuple(x) for x in docs.select("doc_id", "text").collect()]
     assert ordered(find_near_duplicates(docs, 4).select(COLUMNS).collect()) == ordered(brute_force(rows, 4))
+
+
+def test_one_near_copy_stays_where_no_document_has_an_id(spark):
+    # Made-up texts: two near copies and a repeated row, all without ids, and one text of its own.
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(None, text), (None, text + " end"), (None, text), (None, "quite another text"), (None, ""), (7, "the last text of all")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    assert sum(row.text.startswith("word0") for row in kept) == 1
