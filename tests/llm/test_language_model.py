@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from loomkit.llm import language_model
 from loomkit.llm.language_model import BACKOFF, score_documents
 
 
@@ -42,6 +44,23 @@ def test_scores_match_plain_counts(spark, order):
     assert all((x.mean_log_score is None) == (x.n_words == 0) for x in got)
 
 
+def test_partitions_of_the_count_table_do_not_grow_with_the_corpus(spark, monkeypatch):
+    # Made-up texts of words that recur in some of them.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 999}" for _ in range(60)) for _ in range(300)]
+    add_up = language_model._totals
+
+    def checked(table):
+        assert sum(table["size"].to_pylist()) <= 2500
+        return add_up(table)
+
+    monkeypatch.setattr(language_model, "_totals", checked)
+    monkeypatch.setattr(language_model, "PART_GRAMS", 2000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)
+    got = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((x.n_words, round(x.log_score, 5)) for x in got) == brute_force(texts, 3)
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
