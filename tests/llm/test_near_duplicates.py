@@ -81,6 +81,13 @@ def test_links_that_no_pivot_sees(spark, monkeypatch):
     assert ordered(find_near_duplicates(df, 4).select(COLUMNS).collect()) == ordered(brute_force(rows, 4))
 
 
+def test_only_one_column_names_each_word_of_a_sketch(spark):
+    """With a second one, the driver's memory for planning doubles with every word."""
+    classes = spark.createDataFrame([], "same long, size int, sketch array<long>")
+    plan = near_duplicates._sketch_words(classes)._jdf.queryExecution().analyzed().toString()
+    assert [plan.count(f"[{i}]") for i in range(near_duplicates.SKETCH_WORDS)] == [1] * near_duplicates.SKETCH_WORDS
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
