@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from loomkit.llm import sampled_pieces
 from loomkit.llm.sampled_pieces import decode_pieces, sample_pieces
 
 TEXTS = [None, "", " ", "Hello world", "  two  spaces \n\ttab ", "▁mark ▁", "ünï 漢字 😀́ x", "a" * 5000, "word " * 3000, "   "]
@@ -48,6 +50,20 @@ def test_segmentations_follow_their_weights(spark):
         assert abs(counts[ids] / 20000 - weight / total) < 0.02
 
 
+def test_new_words_are_added_in_portions(monkeypatch):
+    """However many new words a batch has, few are worked on at once, with the same pieces."""
+    added, add = [], sampled_pieces.Lattices.add
+    monkeypatch.setattr(sampled_pieces.Lattices, "add", lambda self, keys, data, sizes: (added.append(len(data)), add(self, keys, data, sizes)))
+    texts = [" ".join(f"word{i * j}" for i in range(300)) for j in range(1, 5)] + [None, "x" * 500]
+    batch = pa.record_batch([pa.array(range(6)), pa.array(texts), pa.array(range(6))], names=["doc_id", "text", "key"])
+    encode = sampled_pieces._encode(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 1.0)
+    whole = [x.column("pieces").to_pylist() for x in encode(iter([batch]))]
+    monkeypatch.setattr(sampled_pieces, "NEW_BYTES", 100)
+    added.clear()
+    assert [x.column("pieces").to_pylist() for x in encode(iter([batch]))] == whole
+    assert len(added) > 50 and max(added) <= 100 + 501
+
+
 def test_empty_table(spark):
     assert decode_pieces(sample_pieces(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
 
