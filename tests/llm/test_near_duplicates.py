@@ -81,6 +81,15 @@ def test_links_that_no_pivot_sees(spark, monkeypatch):
     assert ordered(find_near_duplicates(df, 4).select(COLUMNS).collect()) == ordered(brute_force(rows, 4))
 
 
+def test_classes_that_share_many_buckets_are_compared_once(spark):
+    n = 12
+    classes = spark.createDataFrame([(i, 64, [1] * near_duplicates.SKETCH_WORDS) for i in range(n)], "same long, size int, sketch array<long>")
+    # Two classes are connected; every other pair meets in all 20 buckets.
+    buckets = spark.createDataFrame([(key, i, max(i, 1), n) for key in range(20) for i in range(n)], "key long, same long, root long, n long")
+    found = near_duplicates.unconnected_pairs(buckets, classes, 80).collect()
+    assert sorted(map(tuple, found)) == [(i, j) for i in range(n) for j in range(i + 1, n) if j > 1]
+
+
 def test_only_one_column_names_each_word_of_a_sketch(spark):
     """With a second one, the driver's memory for planning doubles with every word."""
     classes = spark.createDataFrame([], "same long, size int, sketch array<long>")
