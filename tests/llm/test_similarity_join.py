@@ -46,6 +46,20 @@ def test_long_lists_are_connected_by_pivots_and_then_compared_completely(spark,
     assert ordered(join_similar(df, 4, 85).collect()) == expected(rows, 4, 85)
 
 
+def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    compared = []
+    exact = similarity_join.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return exact(pairs, *rest)
+
+    monkeypatch.setattr(similarity_join, "similar_pairs", counted)
+    rows = list(enumerate(near_copies(random.Random(8), [f"w{i}" for i in range(300)], 100, 0.003)))
+    assert ordered(join_similar(spark.createDataFrame(rows, COLUMNS), 4, 85).collect()) == expected(rows, 4, 85)
+    assert sum(compared) < 100 * 99 / 2 / 2
+
+
 def test_empty_table_and_a_table_without_links(spark):
     assert join_similar(spark.createDataFrame([], COLUMNS)).count() == 0
     assert ordered(join_similar(spark.createDataFrame([(1, "a b"), (2, "c")], COLUMNS)).collect()) == [(1, 1, 1), (2, 1, 2)]
