@@ -80,6 +80,15 @@ def test_runs_of_words_match_brute_force(spark):
     assert [[x for i, x in enumerate(w) if (doc, i) not in gone] for doc, w in enumerate(words)] == left
 
 
+def test_what_is_left_of_every_text(spark):
+    # Made-up texts: the passage ends inside a character, which is dropped.
+    passage = "".join(chr(97 + i * i % 23) for i in range(LENGTH - 1))
+    texts = [None, "", "short", f"one {passage}é first", f"two{passage}è second", "x" * LENGTH]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id: (x.text, x.n_removed) for x in remove_repeated_passages(df, with_text=True).collect()}
+    assert found == {0: (None, 0), 1: ("", 0), 2: ("short", 0), 3: ("one  first", LENGTH), 4: ("two second", LENGTH), 5: ("x" * LENGTH, 0)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
