@@ -70,3 +70,19 @@ def test_documents_match_brute_force(spark, data_root, scale):
     docs = spark.read.parquet(os.path.join(data_root, scale, "documents.parquet"))
     rows = [tuple(x) for x in docs.select("doc_id", "text").collect()]
     assert ordered(join_similar(docs, 4, 85).collect()) == expected(rows, 4, 85)
+
+
+def test_long_texts_that_only_look_similar_are_not_compared_on_whole_sets(spark, monkeypatch):
+    compared = []
+    exact = similarity_join.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return exact(pairs, *rest)
+
+    monkeypatch.setattr(similarity_join, "similar_pairs", counted)
+    # Eight copies of each text, each with other words changed: any two have a similarity of 0.77, too little for a link.
+    texts = [" ".join(f"x{k}-{c}-{i}" if i % 60 == 7 * c else f"w{k}-{i}" for i in range(1500)) for k in range(5) for c in range(8)]
+    rows = list(enumerate(texts))
+    assert ordered(join_similar(spark.createDataFrame(rows, COLUMNS), 4, 85).collect()) == expected(rows, 4, 85)
+    assert sum(compared) < 10
