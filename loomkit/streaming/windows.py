stream_sliding_tag_count: count windows by their changes

Symptom: Counting sliding windows spilled to disk, because each stored count was copied into all 30 windows it lies in before grouping.
Evidence: Over 0.05 GB of posts, 889,418 stored counts became 23.6 million shuffled rows, and grouping them spilled 61 MB.
Fix: Sort the two points where a count enters and leaves the windows, sum them up per tag and hour, and only then write out the windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1209 -> 576 s, shuffle 5.80 -> 1.89 GB, spill 2.25 -> 0.00 GB, read 2.41 -> 1.09 GB, longest task 55 -> 13 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 4818 -> 1438 s, shuffle 18.04 -> 6.34 GB, spill 11.44 -> 0.00 GB, read 6.46 -> 4.42 GB, longest task 298 -> 23 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 1367 -> 599 s, shuffle 5.86 -> 1.89 GB, spill 2.26 -> 0.00 GB, read 2.45 -> 1.09 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -36,6 +36,8 @@ MICROS = 1_000_000
 DAY = 86_400 * MICROS
 # Before the end of the first window and after that of the last.
 NO_WINDOW, ALL_WINDOWS = -(1 << 62), 1 << 62
+# A key's windows are counted in stretches of this many window lengths, so no group grows with the time span of a run.
+STRETCH = 60
 UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
 
 
@@ -52,15 +54,18 @@ class PaneMeasure:
     ``pane`` is the aggregate per (pane, keys); ``merge`` combines pane values
     into a window value and ``finish`` turns that into the output column
     ``name``. Pane values must be mergeable: counts add up, sketches union.
+    ``counts`` tells that they are positive numbers that add up, so that a pane
+    can also be taken off again when it leaves a window.
     """
 
     name: str
     pane: Callable[[], Column]
     merge: Callable[[Column], Column]
     finish: Callable[[Column], Column]
+    counts: bool = False
 
 
-COUNT = PaneMeasure("cnt", lambda: F.count(F.lit(1)), F.sum, lambda c: c.cast("bigint"))
+COUNT = PaneMeasure("cnt", lambda: F.count(F.lit(1)), F.sum, lambda c: c.cast("bigint"), counts=True)
 
 
 def distinct_estimate(column: str, lg_k: int = 14, name: str = "est") -> PaneMeasure:
@@ -135,8 +140,39 @@ class _WindowTable:
         back = F.explode(F.sequence(F.lit(0), F.lit(self.span - self.step), F.lit(self.step))).alias("_back")
         return panes.select(*cols, "pane", back).select(*cols, (F.col("pane") - F.col("_back")).alias("_ws"))
 
-    def _merged(self, spread: DataFrame) -> DataFrame:
-        merged = spread.groupBy("_ws", *self.keys).agg(self.measure.merge(F.col("value")).alias("_m"))
+    def _counted(self, panes: DataFrame) -> DataFrame:
+        """Each key's count ``_m`` in every window ``_ws`` that holds it.
+
+        A count changes only where a pane enters or leaves the windows. So two changes a pane are
+        sorted and summed up, and a count is repeated for its windows only after that.
+        """
+        stretch = STRETCH * self.span
+        first, last = F.col("pane") - (self.span - self.step), F.col("pane")
+        starts = F.sequence(first - F.pmod(first, F.lit(stretch)), last - F.pmod(last, F.lit(stretch)), F.lit(stretch))
+        changes = panes.select(*self.keys, "pane", "value", F.explode(starts).alias("_stretch")).select(
+            *self.keys,
+            "_stretch",
+            F.inline(
+                F.array(
+                    F.struct(F.greatest(first, "_stretch").alias("_ws"), F.col("value").alias("_change")),
+                    F.struct(F.least(last + self.step, F.col("_stretch") + stretch).alias("_ws"), (-F.col("value")).alias("_change")),
+                )
+            ),
+        )
+        in_order = Window.partitionBy("_stretch", *self.keys).orderBy("_ws")
+        counts = changes.select(
+            *self.keys, "_ws", F.sum("_change").over(in_order).alias("_m"), F.lead("_ws").over(in_order).alias("_next")
+        )
+        windows = F.explode(F.sequence(F.col("_ws"), F.col("_next") - self.step, F.lit(self.step))).alias("_ws")
+        return counts.where((F.col("_m") > 0) & (F.col("_next") > F.col("_ws"))).select(*self.keys, "_m", windows)
+
+    def _merged(self, panes: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The windows that ``panes`` lie in, of those that ``wanted`` keeps by their start ``_ws``."""
+        if self.measure.counts and self.span > self.step:
+            merged = wanted(self._counted(panes))
+        else:
+            spread = wanted(self._spread(panes, *self.keys, "value"))
+            merged = spread.groupBy("_ws", *self.keys).agg(self.measure.merge(F.col("value")).alias("_m"))
         return merged.select(
             F.timestamp_micros("_ws").alias("window_start"),
             F.timestamp_micros(F.col("_ws") + self.span).alias("window_end"),
@@ -145,17 +181,19 @@ class _WindowTable:
         )
 
     def _ending(self, after: int, upto: int) -> DataFrame:
-        """Pane values of the windows that end in ``(after, upto]``."""
+        """The windows that end in ``(after, upto]``."""
         first = after - self.span
         panes = self._stored({day for day in self.days if day >= first // DAY}).where(F.col("pane").between(first, upto))
         end = F.col("_ws") + self.span
-        return self._spread(panes, *self.keys, "value").where((end > after) & (end <= upto))
+        return self._merged(panes, lambda windows: windows.where((end > after) & (end <= upto)))
 
     def _revised(self, own: DataFrame, days: list[int], closed: int) -> DataFrame:
-        """Pane values of the windows ending up to ``closed`` that the panes ``own``, of ``days``, reach."""
+        """The windows ending up to ``closed`` that the panes ``own``, of ``days``, reach."""
         touched = self._spread(own.select("pane").distinct()).where(F.col("_ws") + self.span <= closed).distinct()
         around = {near for d in days for near in range((d * DAY - self.span) // DAY, ((d + 1) * DAY + self.span) // DAY + 1)}
-        return self._spread(self._stored(around & self.days), *self.keys, "value").join(touched, "_ws", "left_semi")
+        inside = F.explode(F.sequence(F.col("_ws"), F.col("_ws") + (self.span - self.step), F.lit(self.step))).alias("pane")
+        panes = self._stored(around & self.days).join(touched.select(inside).distinct(), "pane", "left_semi")
+        return self._merged(panes, lambda windows: windows.join(touched, "_ws", "left_semi"))
 
     def add(self, events: DataFrame, time_col: str, batch_id: int) -> None:
         """Store a batch's panes, then write the windows that it closes or changes."""
@@ -187,13 +225,13 @@ class _WindowTable:
         if late:
             written.append(self._revised(own.where(F.col("day").isin(late)), late, before))
         if written:
-            self.handle(self._merged(reduce(DataFrame.unionByName, written)), os.path.join(self.windows, f"batch_id={batch_id}"))
+            self.handle(reduce(DataFrame.unionByName, written), os.path.join(self.windows, f"batch_id={batch_id}"))
 
     def write_open(self) -> None:
         """Write the windows that have not closed yet, as they stand."""
         self.load(1 << 31)
         if self.days:
-            self.handle(self._merged(self._ending(self.closed, ALL_WINDOWS)), os.path.join(self.windows, f"batch_id={OPEN_BATCH}"))
+            self.handle(self._ending(self.closed, ALL_WINDOWS), os.path.join(self.windows, f"batch_id={OPEN_BATCH}"))
 
 
 def run_windows(
