stream_popular_tags: sort each window's counts once

Symptom: Ranking tags held all counts of a task in two sorts at once, one to count a window's tags and one to rank them.
Evidence: In a local run over 8.1 million posts (0.75 GB), the largest ranking task held 487 MB; over 0.05 GB on 3 executors it held 336 MB.
Fix: Take the number of tags and the rank from the same sorted rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1092 -> 551 s, shuffle 5.65 -> 1.83 GB, spill 2.24 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 56 -> 10 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 4104 -> 1401 s, shuffle 18.90 -> 6.20 GB, spill 11.42 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 292 -> 19 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 1148 -> 496 s, shuffle 5.59 -> 1.83 GB, spill 2.24 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -94,9 +94,11 @@ def rank_windows(counts: DataFrame, key: str = "tag", by: str = "key", k: int =
         order = [F.col("cnt").desc(), F.col(key).asc()]
     else:
         raise ValueError("by must be 'key' or 'count'")
-    per_window = Window.partitionBy("window_start")
-    ranked = counts.withColumn("total_tags", F.count(F.lit(1)).over(per_window)).withColumn(
-        "pos", F.row_number().over(per_window.orderBy(*order)).cast("int")
+    # Both columns use the same order, so the counts are sorted once.
+    in_order = Window.partitionBy("window_start").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.select(
+        "*", F.count(F.lit(1)).over(whole).alias("total_tags"), F.row_number().over(in_order).cast("int").alias("pos")
     )
     return ranked.where(F.col("pos") <= k).select("window_start", "window_end", "pos", key, "cnt", "total_tags")
 
